@@ -121,14 +121,6 @@ SELECT 'order_country', order_country, count(*),
 FROM order_items GROUP BY order_country
 """
 
-DUPLICATE_GROUPS_SQL = """
-SELECT benefit_per_order, customer_id, customer_lname, customer_street, order_date_dateorders,
-       order_customer_id, order_item_discount_rate, order_item_total, shipping_date_dateorders,
-       count(*) AS copies
-FROM order_items
-GROUP BY ALL
-HAVING count(*) >= 2
-"""
 
 UNATTRIBUTED_ITEMS_SQL = f"""
 SELECT order_item_id, order_id, customer_id, order_ts, status_group, order_profit_per_order,
@@ -136,7 +128,27 @@ SELECT order_item_id, order_id, customer_id, order_ts, status_group, order_profi
                CASE WHEN customer_id IS NULL THEN 'customer_id' END,
                CASE WHEN order_ts IS NULL THEN 'order_ts' END,
                CASE WHEN order_profit_per_order IS NULL THEN 'order_profit_per_order' END],
-              x -> x IS NOT NULL) AS missing
+              lambda x: x IS NOT NULL) AS missing
 FROM ({CLEAN_ORDER_ITEMS_SQL}) c
 WHERE order_id IS NULL OR customer_id IS NULL OR order_ts IS NULL OR order_profit_per_order IS NULL
 """
+
+DUPLICATE_REPORT_SQL = """
+SELECT order_item_id, benefit_per_order, customer_id, customer_lname, customer_street, order_date_dateorders,
+  order_customer_id, order_item_discount_rate, order_item_total, shipping_date_dateorders, duplicate_rank
+FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY benefit_per_order, customer_id, customer_lname, customer_street, order_date_dateorders,
+                   order_customer_id, order_item_discount_rate, order_item_total, shipping_date_dateorders
+      ORDER BY order_item_id) AS duplicate_rank
+  FROM order_items) r
+WHERE duplicate_rank > 1
+"""
+
+REEXPORTED_ITEM_GROUPS_SQL = """
+WITH ids AS (SELECT DISTINCT * FROM order_items),
+g AS (SELECT COLUMNS(* EXCLUDE (order_item_id)), list(order_item_id ORDER BY order_item_id) AS item_ids,
+        CAST(count(*) AS INTEGER) AS copies
+      FROM ids GROUP BY ALL)
+SELECT item_ids[1] AS first_item_id, item_ids, copies FROM g WHERE copies >= 2
+"""
