@@ -70,11 +70,17 @@ ROLLUP_COLUMNS = (
 )
 
 
-def rollup_items(items: DataFrame, sums: dict = ORDER_SUMS) -> DataFrame:
-    """Aggregate already-filtered items to order rows (see module doc)."""
-    exact = items.groupBy(*ORDER_KEYS).agg(
+def exact_order_sums(items: DataFrame, sums: dict = ORDER_SUMS) -> DataFrame:
+    """Stage one: sums per order key with the exact spellings."""
+    return items.groupBy(*ORDER_KEYS).agg(
         *[F.sum(src).alias(dst) for src, dst in sums.items()]
     )
+
+
+def merge_spellings(exact: DataFrame, sums: dict = ORDER_SUMS) -> DataFrame:
+    """Stage two: merge rows whose text keys differ only in case or trailing
+    spaces, keeping the smallest spelling. Sums are associative, so this
+    also folds partial sums of several batches into final order rows."""
     folded = exact.withColumns({f"_f_{k}": fold(k) for k in TEXT_KEYS})
     group_cols = [f"_f_{k}" if k in TEXT_KEYS else k for k in ORDER_KEYS]
     merged = folded.groupBy(*group_cols).agg(
@@ -85,6 +91,11 @@ def rollup_items(items: DataFrame, sums: dict = ORDER_SUMS) -> DataFrame:
     return merged.select(*cols)
 
 
+def rollup_items(items: DataFrame, sums: dict = ORDER_SUMS) -> DataFrame:
+    """Aggregate already-filtered items to order rows (see module doc)."""
+    return merge_spellings(exact_order_sums(items, sums), sums)
+
+
 def order_rollup(clean: DataFrame) -> DataFrame:
     """Order rows over live cleaned items, with summed sales, discounts,
     totals, costs and profit (decimal(38,2); NULLs skipped)."""
