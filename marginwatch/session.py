@@ -9,6 +9,7 @@ library never falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,10 +49,19 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (required)."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. Only a ``local[...]`` session,
+    whose single machine is the whole cluster, gets a fresh folder of its
+    own when the setting is missing; it is recorded in the session so that
+    every job of the run shares it.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="marginwatch-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that stage data or keep "
