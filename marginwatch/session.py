@@ -2,8 +2,9 @@
 
 Jobs that cut lineage or keep state (checkpoints, staged tables, streaming
 progress) write under the folder that the cluster names in
-``spark.checkpoint.dir``. On a cluster that folder is shared storage; the
-library never falls back to a machine-local temporary folder.
+``spark.checkpoint.dir``. On a cluster that folder is shared storage and
+must be set; the library falls back to a fresh folder of its own only for a
+``local[...]`` session, whose one machine is the whole cluster.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
