@@ -4,8 +4,8 @@ The export writes times as ``M/d/yyyy H:mm``, sometimes with ``:ss`` or
 ``:ss.fff``. Cleaning turns them into a zoneless timestamp rounded to the
 nearest minute, where 29.999 seconds and more round up. Text that does not
 have this exact form or names no real calendar time is invalid; NULL stays
-NULL. Everything is done with built-in expressions (regex groups plus
-``try_make_timestamp_ntz``), so no Python runs per row and no session time
+NULL. Everything is done with built-in expressions (one pattern match, one
+split and ``try_make_timestamp_ntz``), so no Python runs per row and no session time
 zone is involved.
 """
 
@@ -21,20 +21,19 @@ EXPORT_TS_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2})(
 ROUND_UP_MILLIS = 29999
 
 
-def _group(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, EXPORT_TS_PATTERN, i)
+def _parts(c: Column):
+    """Date and time fields of text already known to match the pattern.
 
+    One split on the separators replaces a regex match per field; a missing
+    seconds or milliseconds part reads as 0."""
+    fields = F.split(c, "[/ :.]")
 
-def _parts(c: Column):
-    year = _group(c, 3).cast("int")
-    month = _group(c, 1).cast("int")
-    day = _group(c, 2).cast("int")
-    hour = _group(c, 4).cast("int")
-    minute = _group(c, 5).cast("int")
-    sec_txt = _group(c, 6)
-    milli_txt = _group(c, 7)
-    second = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.cast("int"))
-    milli = F.when(milli_txt == "", F.lit(0)).otherwise(milli_txt.cast("int"))
+    def field(i: int) -> Column:
+        return F.get(fields, i).try_cast("int")
+
+    year, month, day, hour, minute = field(2), field(0), field(1), field(3), field(4)
+    second = F.coalesce(field(5), F.lit(0))
+    milli = F.coalesce(field(6), F.lit(0))
     return year, month, day, hour, minute, second, milli
 
 
