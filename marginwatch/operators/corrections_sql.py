@@ -121,3 +121,30 @@ SELECT order_item_id, CAST(version AS INTEGER) AS version, order_status,
   lead(valid_from) OVER (PARTITION BY order_item_id ORDER BY version) AS valid_to
 FROM n
 """
+
+_LIVE_PROFIT = "sum(CASE WHEN status_group = 'Complete or Expecting' THEN coalesce(order_profit_per_order, 0) ELSE 0 END)"
+
+CORRECTION_IMPACT_BY_SOURCE_SQL = f"""
+WITH {_FEED},
+acts AS (SELECT *, lower(trim(action)) AS act FROM feed WHERE lower(trim(action)) IN ('update', 'delete')),
+dec AS (SELECT order_item_id, source, act FROM (
+  SELECT order_item_id, source, act, row_number() OVER (PARTITION BY order_item_id
+    ORDER BY corrected_at DESC, correction_id DESC) AS r FROM acts) x WHERE r = 1),
+clean AS ({CLEAN_ORDER_ITEMS_SQL}),
+b AS (SELECT order_item_id, {_LIVE_PROFIT} AS before_p, max(customer_id) AS cust FROM clean GROUP BY order_item_id),
+a AS (SELECT order_item_id, {_LIVE_PROFIT} AS after_p FROM ({CORRECTED_ITEMS_SQL}) c GROUP BY order_item_id),
+i AS (SELECT d.source, d.act, b.before_p, coalesce(a.after_p, 0) AS after_p, b.cust
+      FROM dec d JOIN b ON d.order_item_id = b.order_item_id LEFT JOIN a ON d.order_item_id = a.order_item_id),
+s AS (SELECT source, count(*) AS corrections FROM feed GROUP BY source),
+g AS (SELECT source, count(*) AS items_decided, count(CASE WHEN act = 'delete' THEN 1 END) AS items_deleted,
+        sum(before_p) AS lpb, sum(after_p) AS lpa, sum(after_p - before_p) AS pc,
+        count(DISTINCT CASE WHEN after_p <> before_p THEN cust END) AS ca
+      FROM i GROUP BY source)
+SELECT s.source, s.corrections, coalesce(g.items_decided, 0) AS items_decided,
+  coalesce(g.items_deleted, 0) AS items_deleted,
+  CAST(coalesce(g.lpb, 0) AS DECIMAL(38,2)) AS live_profit_before,
+  CAST(coalesce(g.lpa, 0) AS DECIMAL(38,2)) AS live_profit_after,
+  CAST(coalesce(g.pc, 0) AS DECIMAL(38,2)) AS profit_change,
+  coalesce(g.ca, 0) AS customers_affected
+FROM s LEFT JOIN g ON s.source = g.source
+"""

@@ -314,3 +314,31 @@ def approx_order_profit_quantiles(rollup: DataFrame, accuracy: int = QUANTILE_AC
             "orders",
         )
     )
+
+
+DISCOUNT_BAND_WIDTH = 0.05
+
+
+def discount_band_loss_rate(rollup: DataFrame, width: float = DISCOUNT_BAND_WIDTH) -> DataFrame:
+    """Per seller market and band of the order's discount rate (discounts
+    over sales, bands ``width`` wide named by their lower bound): orders,
+    loss-making orders, their share, the profit they lost and total profit.
+
+    A high loss share in the top bands points at discounting; losses spread
+    over all bands point at costs. Orders without sales get a NULL band.
+    """
+    sales, discounts = F.col("order_sales").cast("double"), F.col("order_discounts").cast("double")
+    rate = F.when(sales != 0, discounts / sales)
+    band = (F.floor(rate / width + F.lit(1e-9)) * width).cast("decimal(6,2)")
+    return (
+        rollup.withColumn("discount_band", band)
+        .groupBy("seller_market", "discount_band")
+        .agg(
+            *_order_counts(),
+            (-F.sum(F.when(_is_loss(), F.col("order_profit")).otherwise(F.lit(0)))).cast(MONEY).alias("lost_profit"),
+            F.sum("order_profit").cast(MONEY).alias("total_profit"),
+        )
+        .withColumn("loss_share", F.col("loss_orders") / F.col("orders"))
+        .select("seller_market", "discount_band", "orders", "loss_orders", "loss_share",
+                "lost_profit", "total_profit")
+    )

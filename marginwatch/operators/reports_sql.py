@@ -172,3 +172,16 @@ p AS (SELECT product_id, CAST(sum(order_profit_per_order) AS DECIMAL(38,2)) AS p
 SELECT CAST(row_number() OVER (ORDER BY profit, product_id) AS INTEGER) AS rank, product_id, profit, loss_items
 FROM p WHERE profit IS NOT NULL ORDER BY profit, product_id LIMIT 10
 """
+
+DISCOUNT_BAND_LOSS_RATE_SQL = f"""
+WITH {_ORDERS},
+b AS (SELECT *, CAST(floor(CASE WHEN CAST(order_sales AS DOUBLE) <> 0
+          THEN CAST(order_discounts AS DOUBLE) / CAST(order_sales AS DOUBLE) END / 0.05 + 1e-9) * 0.05
+        AS DECIMAL(6,2)) AS discount_band FROM orders)
+SELECT seller_market, discount_band, count(*) AS orders,
+  count(CASE WHEN order_profit < 0 THEN 1 END) AS loss_orders,
+  count(CASE WHEN order_profit < 0 THEN 1 END) / count(*) AS loss_share,
+  CAST(-sum(CASE WHEN order_profit < 0 THEN order_profit ELSE 0 END) AS DECIMAL(38,2)) AS lost_profit,
+  CAST(sum(order_profit) AS DECIMAL(38,2)) AS total_profit
+FROM b GROUP BY seller_market, discount_band
+"""

@@ -316,3 +316,13 @@ def error_pages_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_requesting_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     return weblog.top_requesting_ips(common.access_log(spark, base_dir))
+
+
+# --- added reports -------------------------------------------------------------
+
+def discount_band_loss_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.discount_band_loss_rate(common.rollup(spark, base_dir))
+
+
+def correction_impact_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    return corr.correction_impact_by_source(common.cleaned(spark, base_dir), common.corrections(spark, base_dir))

@@ -53,11 +53,13 @@ PAIRS = [
     (jobs.country_profit_summary, R.COUNTRY_PROFIT_SUMMARY_SQL),
     (jobs.market_region_profit_rollup, R.MARKET_REGION_PROFIT_ROLLUP_SQL),
     (jobs.first_loss_cohorts, R.FIRST_LOSS_COHORTS_SQL),
+    (jobs.discount_band_loss_rate, R.DISCOUNT_BAND_LOSS_RATE_SQL),
     (jobs.apply_item_corrections, K.APPLY_ITEM_CORRECTIONS_SQL),
     (jobs.correction_quarantine, K.CORRECTION_QUARANTINE_SQL),
     (jobs.item_status_history, K.ITEM_STATUS_HISTORY_SQL),
     (jobs.correction_lag_report, K.CORRECTION_LAG_REPORT_SQL),
     (jobs.items_as_of, K.ITEMS_AS_OF_SQL),
+    (jobs.correction_impact_by_source, K.CORRECTION_IMPACT_BY_SOURCE_SQL),
     (jobs.access_log_clean, W.ACCESS_LOG_CLEAN_SQL),
     (jobs.product_views_hourly, W.PRODUCT_VIEWS_HOURLY_SQL),
     (jobs.visit_sessions, W.VISIT_SESSIONS_SQL),
