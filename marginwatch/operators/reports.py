@@ -342,3 +342,45 @@ def discount_band_loss_rate(rollup: DataFrame, width: float = DISCOUNT_BAND_WIDT
         .select("seller_market", "discount_band", "orders", "loss_orders", "loss_share",
                 "lost_profit", "total_profit")
     )
+
+
+def latest_order_ts(rollup: DataFrame):
+    """The latest order time in the rollup, the 'now' of churn questions."""
+    return rollup.agg(F.max("order_ts").alias("t")).first()["t"]
+
+
+def customer_churn_after_loss(rollup: DataFrame, as_of=None) -> DataFrame:
+    """Customers whose last live order lost money and who have been silent
+    longer than their usual gap between orders, as of ``as_of`` (default:
+    the latest order time).
+
+    An order is one (order id, order time) of the customer; its profit sums
+    the rollup rows it was split into. The usual gap is the mean gap between
+    consecutive orders, (last - first) / (orders - 1), so customers need two
+    or more orders. Everything is one partially aggregated ``groupBy`` per
+    level; no customer's orders are gathered in one place.
+    """
+    placed = rollup.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
+    if as_of is None:
+        as_of = latest_order_ts(placed)
+    orders = placed.groupBy("customer_id", "order_id", "order_ts").agg(
+        F.sum("order_profit").alias("order_profit")
+    )
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("order_ts").alias("first_order_ts"),
+        F.max("order_ts").alias("last_order_ts"),
+        F.max_by("order_profit", F.struct("order_ts", "order_id")).cast(MONEY).alias("last_order_profit"),
+    )
+    day_us = F.lit(86_400_000_000.0)
+    span = F.expr("timestampdiff(MICROSECOND, first_order_ts, last_order_ts)")
+    silent = F.timestamp_diff("MICROSECOND", F.col("last_order_ts"), F.lit(as_of).cast("timestamp_ntz"))
+    return (
+        per_customer.where((F.col("orders") >= 2) & (F.col("last_order_profit") < 0))
+        .withColumns({
+            "mean_gap_days": span.cast("double") / (F.col("orders") - 1) / day_us,
+            "days_silent": silent.cast("double") / day_us,
+        })
+        .where(F.col("days_silent") > F.col("mean_gap_days"))
+        .select("customer_id", "orders", "last_order_ts", "last_order_profit", "mean_gap_days", "days_silent")
+    )

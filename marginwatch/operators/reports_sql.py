@@ -185,3 +185,19 @@ SELECT seller_market, discount_band, count(*) AS orders,
   CAST(sum(order_profit) AS DECIMAL(38,2)) AS total_profit
 FROM b GROUP BY seller_market, discount_band
 """
+
+CUSTOMER_CHURN_AFTER_LOSS_SQL = f"""
+WITH {_ORDERS},
+o AS (SELECT customer_id, order_id, order_ts, sum(order_profit) AS order_profit FROM orders
+      WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL GROUP BY customer_id, order_id, order_ts),
+nowt AS (SELECT max(order_ts) AS t FROM o),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_ts DESC, order_id DESC NULLS LAST) AS rn,
+        count(*) OVER (PARTITION BY customer_id) AS n, min(order_ts) OVER (PARTITION BY customer_id) AS f
+      FROM o),
+c AS (SELECT customer_id, n AS orders, order_ts AS last_order_ts,
+        CAST(order_profit AS DECIMAL(38,2)) AS last_order_profit,
+        (epoch_us(order_ts) - epoch_us(f)) / (n - 1) / 86400000000.0 AS mean_gap_days,
+        (epoch_us((SELECT t FROM nowt)) - epoch_us(order_ts)) / 86400000000.0 AS days_silent
+      FROM r WHERE rn = 1 AND n >= 2)
+SELECT * FROM c WHERE last_order_profit < 0 AND days_silent > mean_gap_days
+"""

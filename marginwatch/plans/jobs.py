@@ -326,3 +326,7 @@ def discount_band_loss_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def correction_impact_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     return corr.correction_impact_by_source(common.cleaned(spark, base_dir), common.corrections(spark, base_dir))
+
+
+def customer_churn_after_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_churn_after_loss(common.rollup(spark, base_dir))
