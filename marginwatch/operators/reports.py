@@ -384,3 +384,30 @@ def customer_churn_after_loss(rollup: DataFrame, as_of=None) -> DataFrame:
         .where(F.col("days_silent") > F.col("mean_gap_days"))
         .select("customer_id", "orders", "last_order_ts", "last_order_profit", "mean_gap_days", "days_silent")
     )
+
+
+def product_loss_contribution(clean: DataFrame) -> DataFrame:
+    """Per product: how many loss-making orders it appears in, their share
+    of all loss-making orders, the product's own profit in them and the
+    customers of those orders.
+
+    An order here is an order id over live items (items without one are
+    skipped); it loses money when its items' profit sums below zero. Loss
+    orders are found with a ``groupBy`` on the order id and joined back to
+    the items on it; an order holds a handful of items, so the join has no
+    hot key even when one customer places a third of all orders. The
+    per-product distinct counts run as a (product, order) aggregation first,
+    so a product in every third order is spread over many tasks.
+    """
+    live = live_items(clean).where(F.col("order_id").isNotNull())
+    per_order = live.groupBy("order_id").agg(F.sum("order_profit_per_order").alias("_p"))
+    losing = per_order.where(F.col("_p") < 0).select("order_id")
+    total = losing.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    items = live.join(losing, "order_id")
+    return items.groupBy("product_id").agg(
+        F.min("product_category").alias("product_category"),
+        F.countDistinct("order_id").alias("loss_orders"),
+        (F.countDistinct("order_id") / F.lit(total)).alias("loss_order_share"),
+        F.sum("order_profit_per_order").cast(MONEY).alias("profit_in_loss_orders"),
+        F.countDistinct("customer_id").alias("loss_customers"),
+    )

@@ -201,3 +201,15 @@ c AS (SELECT customer_id, n AS orders, order_ts AS last_order_ts,
       FROM r WHERE rn = 1 AND n >= 2)
 SELECT * FROM c WHERE last_order_profit < 0 AND days_silent > mean_gap_days
 """
+
+PRODUCT_LOSS_CONTRIBUTION_SQL = f"""
+WITH {_LIVE},
+o AS (SELECT order_id, sum(order_profit_per_order) AS p FROM live WHERE order_id IS NOT NULL GROUP BY order_id),
+lo AS (SELECT order_id FROM o WHERE p < 0),
+x AS (SELECT l.* FROM live l JOIN lo ON l.order_id = lo.order_id)
+SELECT product_id, min(product_category) AS product_category, count(DISTINCT order_id) AS loss_orders,
+  count(DISTINCT order_id) / (SELECT count(*) FROM lo) AS loss_order_share,
+  CAST(sum(order_profit_per_order) AS DECIMAL(38,2)) AS profit_in_loss_orders,
+  count(DISTINCT customer_id) AS loss_customers
+FROM x GROUP BY product_id
+"""

@@ -330,3 +330,7 @@ def correction_impact_by_source(spark: SparkSession, base_dir: str) -> DataFrame
 
 def customer_churn_after_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_churn_after_loss(common.rollup(spark, base_dir))
+
+
+def product_loss_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.product_loss_contribution(common.cleaned(spark, base_dir))

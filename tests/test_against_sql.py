@@ -55,6 +55,7 @@ PAIRS = [
     (jobs.first_loss_cohorts, R.FIRST_LOSS_COHORTS_SQL),
     (jobs.discount_band_loss_rate, R.DISCOUNT_BAND_LOSS_RATE_SQL),
     (jobs.customer_churn_after_loss, R.CUSTOMER_CHURN_AFTER_LOSS_SQL),
+    (jobs.product_loss_contribution, R.PRODUCT_LOSS_CONTRIBUTION_SQL),
     (jobs.apply_item_corrections, K.APPLY_ITEM_CORRECTIONS_SQL),
     (jobs.correction_quarantine, K.CORRECTION_QUARANTINE_SQL),
     (jobs.item_status_history, K.ITEM_STATUS_HISTORY_SQL),
