@@ -213,3 +213,13 @@ SELECT product_id, min(product_category) AS product_category, count(DISTINCT ord
   count(DISTINCT customer_id) AS loss_customers
 FROM x GROUP BY product_id
 """
+
+LATE_DELIVERY_PROFIT_IMPACT_SQL = f"""
+WITH {_ORDERS}
+SELECT seller_market, shipment_days_scheduled, shipment_days_actual > shipment_days_scheduled AS is_late,
+  count(*) AS orders, count(CASE WHEN order_profit < 0 THEN 1 END) AS loss_orders,
+  count(CASE WHEN order_profit < 0 THEN 1 END) / count(*) AS loss_share,
+  avg(CAST(order_profit AS DOUBLE)) AS mean_order_profit,
+  CAST(sum(order_profit) AS DECIMAL(38,2)) AS total_profit
+FROM orders GROUP BY seller_market, shipment_days_scheduled, shipment_days_actual > shipment_days_scheduled
+"""

@@ -334,3 +334,7 @@ def customer_churn_after_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_loss_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.product_loss_contribution(common.cleaned(spark, base_dir))
+
+
+def late_delivery_profit_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.late_delivery_profit_impact(common.rollup(spark, base_dir))
