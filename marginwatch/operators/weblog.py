@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marginwatch.operators.cleaning import live_items
 from marginwatch.operators.sequence import ordered_scan
+from marginwatch.operators.skew import attach_by_key
 
 VISIT_GAP = "INTERVAL 30 MINUTES"
 APPROX_RSD = 0.01
@@ -61,11 +62,12 @@ def product_views_hourly(log: DataFrame) -> DataFrame:
     )
 
 
-def visit_sessions(log: DataFrame) -> DataFrame:
-    """Visits per address: a new visit starts at an address's first request
-    and after every gap of more than thirty minutes."""
+def visit_numbered_requests(log: DataFrame) -> DataFrame:
+    """Deduplicated requests with ``visit_no``, the number of the request's
+    visit within its address: a new visit starts at an address's first
+    request and after every gap of more than thirty minutes."""
     reqs = dedupe_log(log).select(
-        "ip", "event_ts", "log_id", _is_view().cast("bigint").alias("_view")
+        "ip", "event_ts", "log_id", "product_id", _is_view().cast("bigint").alias("_view")
     )
     order = [F.col("event_ts").asc_nulls_first(), F.col("log_id").asc()]
     gaps = ordered_scan(reqs, ["ip"], order, lags=["event_ts"], spread_ties=False)
@@ -75,12 +77,18 @@ def visit_sessions(log: DataFrame) -> DataFrame:
          | (F.col("event_ts") > F.col("prev_event_ts") + F.expr(VISIT_GAP))).cast("bigint"),
     ).drop("seq", "prev_event_ts")
     numbered = ordered_scan(starts, ["ip"], order, sums=["_start"], spread_ties=False)
-    return numbered.groupBy("ip", "run__start").agg(
+    return numbered.withColumnRenamed("run__start", "visit_no").drop("seq", "_start")
+
+
+def visit_sessions(log: DataFrame) -> DataFrame:
+    """Visits per address (see :func:`visit_numbered_requests`)."""
+    numbered = visit_numbered_requests(log)
+    return numbered.groupBy("ip", "visit_no").agg(
         F.min("event_ts").alias("session_start"),
         F.max("event_ts").alias("session_end"),
         F.count(F.lit(1)).alias("requests"),
         F.sum("_view").alias("product_views"),
-    ).drop("run__start")
+    ).drop("visit_no")
 
 
 def approx_distinct_visitors_daily(log: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
@@ -149,3 +157,68 @@ def view_to_purchase_daily(log: DataFrame, clean: DataFrame) -> DataFrame:
         "units_per_view",
         F.when(F.col("views") > 0, F.col("units").cast("double") / F.col("views")),
     )
+
+
+ATTRIBUTION_ITEM_COLUMNS = ["order_item_id", "order_id", "customer_id", "product_id", "order_ts"]
+ATTRIBUTION_VIEW_COLUMNS = ["view_log_id", "view_ts", "ip", "visit_start", "visit_end"]
+
+
+def visit_to_order_attribution(log: DataFrame, clean: DataFrame) -> DataFrame:
+    """Live order items matched to the latest successful view of the same
+    product on the same day at or before the order time (ties broken by
+    log id), with the visit that view belongs to.
+
+    This is an as-of join done without pairing rows. Views and items of one
+    (product, day) form one time-ordered stream (views first at equal
+    times); the range-split ordered scan keeps a running count of views, so
+    each item learns the number of the latest view before it, and an
+    equi-join on (product, day, view number) attaches that view. A view
+    number is unique on the view side, and hot keys of the item side go
+    through the salted join, so a product sold a million times after one
+    view is spread over many tasks. Items without such a view are left out.
+    """
+    numbered = visit_numbered_requests(log)
+    visits = numbered.groupBy("ip", "visit_no").agg(
+        F.min("event_ts").alias("visit_start"), F.max("event_ts").alias("visit_end")
+    )
+    views = attach_by_key(
+        numbered.where(F.col("_view") == 1).select("ip", "visit_no", "log_id", "event_ts", "product_id"),
+        visits, ["ip", "visit_no"], "inner", salt_cols=["log_id"],
+    )
+    view_events = views.select(
+        "product_id",
+        F.to_date("event_ts").alias("_day"),
+        F.col("event_ts").alias("_ts"),
+        F.lit(0).alias("_kind"),
+        F.lit(1).cast("bigint").alias("_is_view"),
+        F.col("log_id").alias("view_log_id"),
+        F.col("event_ts").alias("view_ts"),
+        "ip", "visit_start", "visit_end",
+    )
+    items = live_items(clean).where(F.col("product_id").isNotNull() & F.col("order_ts").isNotNull())
+    item_events = items.select(
+        *[c for c in ATTRIBUTION_ITEM_COLUMNS],
+        F.to_date("order_ts").alias("_day"),
+        F.col("order_ts").alias("_ts"),
+        F.lit(1).alias("_kind"),
+        F.lit(0).cast("bigint").alias("_is_view"),
+    )
+    stream = view_events.unionByName(item_events, allowMissingColumns=True)
+    order = [F.col("_ts").asc(), F.col("_kind").asc(), F.col("view_log_id").asc_nulls_last()]
+    scanned = ordered_scan(stream, ["product_id", "_day"], order, sums=["_is_view"])
+    keys = ["product_id", "_day", "run__is_view"]
+    item_side = scanned.where((F.col("_kind") == 1) & (F.col("run__is_view") > 0)).select(
+        *ATTRIBUTION_ITEM_COLUMNS, *[k for k in keys if k != "product_id"]
+    )
+    view_side = scanned.where(F.col("_kind") == 0).select(*keys, *ATTRIBUTION_VIEW_COLUMNS)
+    matched = attach_by_key(item_side, view_side, keys, "inner",
+                            salt_cols=["order_item_id", "order_id", "order_ts"])
+    minutes = F.lit(60_000_000.0)
+    return matched.select(
+        *ATTRIBUTION_ITEM_COLUMNS,
+        *ATTRIBUTION_VIEW_COLUMNS,
+        (F.timestamp_diff("MICROSECOND", F.col("visit_start"), F.col("visit_end")).cast("double")
+         / minutes).alias("visit_minutes"),
+        (F.timestamp_diff("MICROSECOND", F.col("view_ts"), F.col("order_ts")).cast("double")
+         / minutes).alias("minutes_before_order"),
+    )

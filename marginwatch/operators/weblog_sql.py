@@ -78,3 +78,28 @@ SELECT product_id, day, views, units,
   CASE WHEN views > 0 THEN CAST(units AS DOUBLE) / views END AS units_per_view
 FROM b WHERE views > 0 OR units > 0
 """
+
+VISIT_TO_ORDER_ATTRIBUTION_SQL = f"""
+WITH {_LOG},
+g AS (SELECT ip, event_ts, log_id, product_id, http_status,
+        lag(event_ts) OVER (PARTITION BY ip ORDER BY event_ts, log_id) AS prev FROM log),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_ts > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+        OVER (PARTITION BY ip ORDER BY event_ts, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM g),
+vis AS (SELECT ip, sid, min(event_ts) AS visit_start, max(event_ts) AS visit_end FROM s GROUP BY ip, sid),
+views AS (SELECT s.log_id, s.event_ts, s.ip, s.product_id, vis.visit_start, vis.visit_end
+          FROM s JOIN vis ON s.ip = vis.ip AND s.sid = vis.sid
+          WHERE s.product_id IS NOT NULL AND s.http_status < 400),
+items AS (SELECT row_number() OVER () AS rid, order_item_id, order_id, customer_id, product_id, order_ts
+          FROM ({CLEAN_ORDER_ITEMS_SQL}) c
+          WHERE status_group = 'Complete or Expecting' AND product_id IS NOT NULL AND order_ts IS NOT NULL),
+m AS (SELECT i.*, v.log_id AS view_log_id, v.event_ts AS view_ts, v.ip, v.visit_start, v.visit_end,
+        row_number() OVER (PARTITION BY i.rid ORDER BY v.event_ts DESC, v.log_id DESC) AS r
+      FROM items i JOIN views v ON v.product_id = i.product_id
+        AND CAST(v.event_ts AS DATE) = CAST(i.order_ts AS DATE) AND v.event_ts <= i.order_ts)
+SELECT order_item_id, order_id, customer_id, product_id, order_ts, view_log_id, view_ts, ip,
+  visit_start, visit_end,
+  (epoch_us(visit_end) - epoch_us(visit_start)) / 60000000.0 AS visit_minutes,
+  (epoch_us(order_ts) - epoch_us(view_ts)) / 60000000.0 AS minutes_before_order
+FROM m WHERE r = 1
+"""

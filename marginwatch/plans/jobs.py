@@ -338,3 +338,7 @@ def product_loss_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_delivery_profit_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.late_delivery_profit_impact(common.rollup(spark, base_dir))
+
+
+def visit_to_order_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weblog.visit_to_order_attribution(common.access_log(spark, base_dir), common.cleaned(spark, base_dir))

@@ -70,6 +70,7 @@ PAIRS = [
     (jobs.view_to_purchase_daily, W.VIEW_TO_PURCHASE_DAILY_SQL),
     (jobs.error_pages_by_department, W.ERROR_PAGES_BY_DEPARTMENT_SQL),
     (jobs.top_requesting_ips, W.TOP_REQUESTING_IPS_SQL),
+    (jobs.visit_to_order_attribution, W.VISIT_TO_ORDER_ATTRIBUTION_SQL),
 ]
 
 
