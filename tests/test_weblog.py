@@ -58,3 +58,83 @@ def test_errors_and_top_ips(log):
     top = weblog.top_requesting_ips(log).collect()
     assert [(r.rank, r.ip, r.requests) for r in top] == [(1, "10.0.0.1", 3), (2, "10.0.0.2", 2), (3, "10.0.0.3", 1)]
     assert top[0].share == pytest.approx(0.5)
+
+
+CLEAN_SCHEMA = ("order_item_id bigint, order_id bigint, customer_id bigint, product_id bigint, "
+                "order_ts timestamp_ntz, status_group string")
+LIVE = "Complete or Expecting"
+
+
+def _brute_force_attribution(log_rows, item_rows):
+    """Latest same-day successful view at or before each live item, with
+    the view's visit, by plain loops."""
+    reqs = {r[0]: r for r in log_rows}.values()
+    visits = {}
+    for ip in {r[3] for r in reqs}:
+        mine = sorted((r for r in reqs if r[3] == ip), key=lambda r: (r[1], r[0]))
+        start, members = None, []
+        for r in mine:
+            if members and r[1] > members[-1][1] + dt.timedelta(minutes=30):
+                for x in members:
+                    visits[x[0]] = (start, members[-1][1])
+                members = []
+            if not members:
+                start = r[1]
+            members.append(r)
+        for x in members:
+            visits[x[0]] = (start, members[-1][1])
+    views = [r for r in reqs if r[7] is not None and r[5] < 400]
+    out = []
+    for it in item_rows:
+        iid, oid, cid, pid, ts, group = it
+        if group != LIVE or pid is None or ts is None:
+            continue
+        cands = [v for v in views if v[7] == pid and v[1].date() == ts.date() and v[1] <= ts]
+        if not cands:
+            continue
+        v = max(cands, key=lambda r: (r[1], r[0]))
+        vs, ve = visits[v[0]]
+        out.append((iid, oid, cid, pid, ts, v[0], v[1], v[3], vs, ve,
+                    round((ve - vs).total_seconds() / 60, 6), round((ts - v[1]).total_seconds() / 60, 6)))
+    return sorted(out, key=str)
+
+
+def test_visit_to_order_attribution_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    log_rows, lid = [], 0
+    for day in (0, 1):
+        for _ in range(60):
+            lid += 1
+            t = m(day * 1440 + rnd.randrange(0, 600), rnd.choice([0, 0, 30]))
+            pid = rnd.choice([None, 1, 1, 2, 3])
+            status = rnd.choice([200, 200, 304, 404])
+            ip = rnd.choice(["10.0.0.1", "10.0.0.1", "10.0.0.2", "10.0.0.3"])
+            log_rows.append((lid, t, t, ip, "/product/x", status, "ua", pid, None, None, None))
+    # A resent request (same log id, same row) and a view at exactly an order time.
+    log_rows.append(log_rows[0])
+    log_rows.append((999, m(300), m(300), "10.0.0.9", "/product/2", 200, "ua", 2, None, None, None))
+    item_rows, iid = [], 0
+    for day in (0, 1):
+        for _ in range(40):
+            iid += 1
+            item_rows.append((iid, iid // 2, 100 + iid % 5, rnd.choice([None, 1, 2, 3, 4]),
+                              m(day * 1440 + rnd.randrange(0, 720)), rnd.choice([LIVE, LIVE, "Incomplete"])))
+    # A hot product: many items right after one view, more than the per-key limit.
+    for _ in range(120):
+        iid += 1
+        item_rows.append((iid, 5000 + iid, 7, 1, m(650), LIVE))
+    item_rows.append((iid + 1, 9000, 8, 2, m(300), LIVE))
+    item_rows.append(item_rows[-1])  # an exported copy of the same item
+    item_rows.append((iid + 2, 9001, 8, 2, None, LIVE))
+
+    log = spark.createDataFrame(log_rows, SCHEMA)
+    clean = spark.createDataFrame(item_rows, CLEAN_SCHEMA)
+    got = weblog.visit_to_order_attribution(log, clean).collect()
+    rounded = sorted(
+        (tuple(r)[:10] + (round(r.visit_minutes, 6), round(r.minutes_before_order, 6)) for r in got), key=str
+    )
+    want = _brute_force_attribution(log_rows, item_rows)
+    assert len(want) > 120
+    assert rounded == want
