@@ -317,3 +317,42 @@ def loss_profile_all_ranks(rollup: DataFrame) -> DataFrame:
         F.when(from_pn > 0, from_cents(F.col("_tp") - F.col("_bp"))).alias("profit_from"),
         (F.col("_toc") - F.col("_boc")).alias("orders_from"),
     )
+
+
+def profit_recovery_time(rollup: DataFrame) -> DataFrame:
+    """Per customer with a loss: the first loss-making order, and the first
+    later order at which the running profit from that loss (the loss
+    included) is zero or more again, with the orders and days it took.
+    Customers who never earn the loss back get NULL recovery columns.
+
+    The running profit comes from the ordered scan of
+    :func:`history_scan`; the first loss is the row where the running loss
+    count reaches one. Its base (the running profit before it) is attached to
+    the customer's orders through the salted join, so a customer with a
+    third of all orders is still spread over many tasks.
+    """
+    scanned = history_scan(rollup)
+    first = scanned.where((F.col("_loss") == 1) & (F.col("run__loss") == 1)).select(
+        "customer_id",
+        F.col("seq").alias("_first_seq"),
+        F.col("order_ts").alias("first_loss_ts"),
+        F.col("order_profit").cast(MONEY).alias("first_loss_profit"),
+        (F.coalesce(F.col("run__profit_cents"), F.lit(0)) - F.col("_profit_cents")).alias("_base"),
+    )
+    later = attach_by_key(
+        scanned.select("customer_id", "seq", "order_ts", "run__profit_cents"),
+        first.select("customer_id", "_first_seq", "_base"),
+        ["customer_id"], "inner", salt_cols=["seq"],
+    ).where((F.col("seq") > F.col("_first_seq")) & (F.col("run__profit_cents") - F.col("_base") >= 0))
+    recovered = later.groupBy("customer_id").agg(
+        F.min("seq").alias("_rec_seq"), F.min_by("order_ts", "seq").alias("recovered_ts")
+    )
+    return first.join(recovered, "customer_id", "left").select(
+        "customer_id",
+        "first_loss_ts",
+        "first_loss_profit",
+        "recovered_ts",
+        (F.col("_rec_seq") - F.col("_first_seq")).alias("orders_to_recover"),
+        (F.timestamp_diff("MICROSECOND", F.col("first_loss_ts"), F.col("recovered_ts")).cast("double")
+         / F.lit(86_400_000_000.0)).alias("days_to_recover"),
+    )

@@ -229,3 +229,24 @@ FROM r JOIN orders o ON o.customer_id = r.customer_id
 WHERE r.order_ts IS NOT NULL
 GROUP BY r.customer_id, r.k, r.order_ts
 """
+
+PROFIT_RECOVERY_TIME_SQL = f"""
+WITH {_ORDERS},
+s AS (SELECT customer_id, order_id, order_ts, order_profit,
+        row_number() OVER (PARTITION BY customer_id
+          ORDER BY order_ts NULLS FIRST, order_id NULLS FIRST, order_profit NULLS FIRST) AS seq
+      FROM orders WHERE customer_id IS NOT NULL),
+r AS (SELECT *, sum(order_profit) OVER (PARTITION BY customer_id ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s),
+f AS (SELECT customer_id, min(seq) AS fseq FROM r WHERE order_profit < 0 GROUP BY customer_id),
+fr AS (SELECT r.customer_id, r.seq AS fseq, r.order_ts AS first_loss_ts, r.order_profit AS first_loss_profit,
+         r.run - r.order_profit AS base
+       FROM r JOIN f ON r.customer_id = f.customer_id AND r.seq = f.fseq),
+rec AS (SELECT r.customer_id, min(r.seq) AS rseq FROM r JOIN fr ON r.customer_id = fr.customer_id
+        WHERE r.seq > fr.fseq AND r.run - fr.base >= 0 GROUP BY r.customer_id)
+SELECT fr.customer_id, fr.first_loss_ts, CAST(fr.first_loss_profit AS DECIMAL(38,2)) AS first_loss_profit,
+  rr.order_ts AS recovered_ts, rec.rseq - fr.fseq AS orders_to_recover,
+  (epoch_us(rr.order_ts) - epoch_us(fr.first_loss_ts)) / 86400000000.0 AS days_to_recover
+FROM fr LEFT JOIN rec ON fr.customer_id = rec.customer_id
+LEFT JOIN r rr ON rr.customer_id = rec.customer_id AND rr.seq = rec.rseq
+"""

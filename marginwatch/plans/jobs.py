@@ -342,3 +342,7 @@ def late_delivery_profit_impact(spark: SparkSession, base_dir: str) -> DataFrame
 
 def visit_to_order_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return weblog.visit_to_order_attribution(common.access_log(spark, base_dir), common.cleaned(spark, base_dir))
+
+
+def profit_recovery_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return losses.profit_recovery_time(common.rollup(spark, base_dir))

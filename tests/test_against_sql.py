@@ -37,6 +37,7 @@ PAIRS = [
     (jobs.customer_order_history, L.CUSTOMER_ORDER_HISTORY_SQL),
     (jobs.loss_streaks, L.LOSS_STREAKS_SQL),
     (jobs.loss_profile_all_ranks, L.LOSS_PROFILE_ALL_RANKS_SQL),
+    (jobs.profit_recovery_time, L.PROFIT_RECOVERY_TIME_SQL),
     (jobs.market_profit_summary, R.MARKET_PROFIT_SUMMARY_SQL),
     (jobs.segment_loss_profile, R.SEGMENT_LOSS_PROFILE_SQL),
     (jobs.monthly_profit_trend, R.MONTHLY_PROFIT_TREND_SQL),
