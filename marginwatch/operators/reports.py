@@ -386,6 +386,13 @@ def customer_churn_after_loss(rollup: DataFrame, as_of=None) -> DataFrame:
     )
 
 
+def loss_order_ids(clean: DataFrame) -> DataFrame:
+    """Order ids whose live items' profit sums below zero (one row each)."""
+    live = live_items(clean).where(F.col("order_id").isNotNull())
+    per_order = live.groupBy("order_id").agg(F.sum("order_profit_per_order").alias("_p"))
+    return per_order.where(F.col("_p") < 0).select("order_id")
+
+
 def product_loss_contribution(clean: DataFrame) -> DataFrame:
     """Per product: how many loss-making orders it appears in, their share
     of all loss-making orders, the product's own profit in them and the
@@ -399,11 +406,9 @@ def product_loss_contribution(clean: DataFrame) -> DataFrame:
     per-product distinct counts run as a (product, order) aggregation first,
     so a product in every third order is spread over many tasks.
     """
-    live = live_items(clean).where(F.col("order_id").isNotNull())
-    per_order = live.groupBy("order_id").agg(F.sum("order_profit_per_order").alias("_p"))
-    losing = per_order.where(F.col("_p") < 0).select("order_id")
+    losing = loss_order_ids(clean)
     total = losing.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    items = live.join(losing, "order_id")
+    items = live_items(clean).join(losing, "order_id")
     return items.groupBy("product_id").agg(
         F.min("product_category").alias("product_category"),
         F.countDistinct("order_id").alias("loss_orders"),
@@ -433,3 +438,26 @@ def late_delivery_profit_impact(rollup: DataFrame) -> DataFrame:
         .select("seller_market", "shipment_days_scheduled", "is_late", "orders", "loss_orders",
                 "loss_share", "mean_order_profit", "total_profit")
     )
+
+
+def repeat_loss_products(clean: DataFrame) -> DataFrame:
+    """Products that appear in two or more of one customer's loss-making
+    orders (order ids over live items, as in
+    :func:`product_loss_contribution`), with the number of such orders and
+    the product's profit in them, per customer and product.
+
+    The distinct order count per (customer, product) is aggregated on
+    (customer, product, order) first, so even a wholesale customer's pairs
+    are reduced inside each task before they move.
+    """
+    items = live_items(clean).where(F.col("customer_id").isNotNull()).join(loss_order_ids(clean), "order_id")
+    return (
+        items.groupBy("customer_id", "product_id")
+        .agg(
+            F.countDistinct("order_id").alias("loss_orders"),
+            F.sum("order_profit_per_order").cast(MONEY).alias("profit_in_loss_orders"),
+            F.min("product_category").alias("product_category"),
+        )
+        .where(F.col("loss_orders") >= 2)
+        .select("customer_id", "product_id", "product_category", "loss_orders", "profit_in_loss_orders")
+    )

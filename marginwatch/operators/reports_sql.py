@@ -223,3 +223,13 @@ SELECT seller_market, shipment_days_scheduled, shipment_days_actual > shipment_d
   CAST(sum(order_profit) AS DECIMAL(38,2)) AS total_profit
 FROM orders GROUP BY seller_market, shipment_days_scheduled, shipment_days_actual > shipment_days_scheduled
 """
+
+REPEAT_LOSS_PRODUCTS_SQL = f"""
+WITH {_LIVE},
+o AS (SELECT order_id, sum(order_profit_per_order) AS p FROM live WHERE order_id IS NOT NULL GROUP BY order_id),
+x AS (SELECT l.* FROM live l JOIN o ON l.order_id = o.order_id WHERE o.p < 0 AND l.customer_id IS NOT NULL)
+SELECT customer_id, product_id, min(product_category) AS product_category,
+  count(DISTINCT order_id) AS loss_orders,
+  CAST(sum(order_profit_per_order) AS DECIMAL(38,2)) AS profit_in_loss_orders
+FROM x GROUP BY customer_id, product_id HAVING count(DISTINCT order_id) >= 2
+"""

@@ -346,3 +346,7 @@ def visit_to_order_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profit_recovery_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return losses.profit_recovery_time(common.rollup(spark, base_dir))
+
+
+def repeat_loss_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.repeat_loss_products(common.cleaned(spark, base_dir))

@@ -57,6 +57,7 @@ PAIRS = [
     (jobs.discount_band_loss_rate, R.DISCOUNT_BAND_LOSS_RATE_SQL),
     (jobs.customer_churn_after_loss, R.CUSTOMER_CHURN_AFTER_LOSS_SQL),
     (jobs.product_loss_contribution, R.PRODUCT_LOSS_CONTRIBUTION_SQL),
+    (jobs.repeat_loss_products, R.REPEAT_LOSS_PRODUCTS_SQL),
     (jobs.late_delivery_profit_impact, R.LATE_DELIVERY_PROFIT_IMPACT_SQL),
     (jobs.apply_item_corrections, K.APPLY_ITEM_CORRECTIONS_SQL),
     (jobs.correction_quarantine, K.CORRECTION_QUARANTINE_SQL),
