@@ -422,16 +422,17 @@ def late_delivery_profit_impact(rollup: DataFrame) -> DataFrame:
     """Per seller market, scheduled shipment days (the service level the
     export carries in place of a shipping mode) and lateness (actual days
     over scheduled; NULL when either is missing): orders, loss-making
-    orders and their share, mean and total order profit. Comparing the late
-    and on-time rows of one market and service level shows what lateness
-    costs."""
+    orders and their share, mean and total order profit (the mean is an
+    exact decimal average, rounded half up at six places). Comparing the
+    late and on-time rows of one market and service level shows what
+    lateness costs."""
     actual, planned = F.col("shipment_days_actual"), F.col("shipment_days_scheduled")
     return (
         rollup.withColumn("is_late", actual > planned)
         .groupBy("seller_market", "shipment_days_scheduled", "is_late")
         .agg(
             *_order_counts(),
-            F.avg(F.col("order_profit").cast("double")).alias("mean_order_profit"),
+            F.avg("order_profit").alias("mean_order_profit"),
             F.sum("order_profit").cast(MONEY).alias("total_profit"),
         )
         .withColumn("loss_share", F.col("loss_orders") / F.col("orders"))

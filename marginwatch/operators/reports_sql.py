@@ -219,7 +219,9 @@ WITH {_ORDERS}
 SELECT seller_market, shipment_days_scheduled, shipment_days_actual > shipment_days_scheduled AS is_late,
   count(*) AS orders, count(CASE WHEN order_profit < 0 THEN 1 END) AS loss_orders,
   count(CASE WHEN order_profit < 0 THEN 1 END) / count(*) AS loss_share,
-  avg(CAST(order_profit AS DOUBLE)) AS mean_order_profit,
+  CAST(sign(CAST(sum(order_profit) * 100 AS HUGEINT))
+       * ((abs(CAST(sum(order_profit) * 100 AS HUGEINT)) * 20000 + count(order_profit))
+          // (2 * count(order_profit))) AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(38,6)) AS mean_order_profit,
   CAST(sum(order_profit) AS DECIMAL(38,2)) AS total_profit
 FROM orders GROUP BY seller_market, shipment_days_scheduled, shipment_days_actual > shipment_days_scheduled
 """
