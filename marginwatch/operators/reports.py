@@ -325,7 +325,9 @@ def discount_band_loss_rate(rollup: DataFrame, width: float = DISCOUNT_BAND_WIDT
     loss-making orders, their share, the profit they lost and total profit.
 
     A high loss share in the top bands points at discounting; losses spread
-    over all bands point at costs. Orders without sales get a NULL band.
+    over all bands point at costs. Orders without sales get a NULL band. A
+    tolerance of 1e-9 keeps a rate such as 0.10, which float division may
+    give as 0.0999..., in its own band.
     """
     sales, discounts = F.col("order_sales").cast("double"), F.col("order_discounts").cast("double")
     rate = F.when(sales != 0, discounts / sales)
