@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marginwatch.operators.cleaning import clean_items
 from marginwatch.operators.corrections import apply_corrections
 from marginwatch.operators.rollup import order_rollup
-from marginwatch.session import checkpoint_root
+from marginwatch.session import checkpoint_root, new_work_dir
+from marginwatch.sources.sinks import save_table
 from marginwatch.sources.items import (
     dataset_path,
     read_access_log,
@@ -52,6 +53,25 @@ def rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_rollup(cleaned(spark, base_dir))
 
 
+def staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as parquet to a fresh folder under the shared
+    checkpoint folder and read it back.
+
+    A job that uses one derived table in several branches (totals, anchors,
+    hot-key counts, salted joins) would otherwise rebuild it, scans and
+    shuffles included, once per branch. The staged copy is built once, cuts
+    lineage (a lost executor does not send the job back to the export), and
+    each branch reads only the columns it needs. The folder is new for every
+    call, so repeated or concurrent runs never share one.
+    """
+    return save_table(df, new_work_dir(spark, purpose))
+
+
+def staged_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order rollup, staged (see :func:`staged`)."""
+    return staged(spark, rollup(spark, base_dir), "order-rollup")
+
+
 def corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_corrections(cleaned(spark, base_dir), read_corrections(spark, base_dir))
 
@@ -60,6 +80,11 @@ def corrected_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_rollup(corrected(spark, base_dir))
 
 
+def staged_corrected_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order rollup over corrected items, staged (see :func:`staged`)."""
+    return staged(spark, corrected_rollup(spark, base_dir), "corrected-order-rollup")
+
+
 def corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_corrections(spark, base_dir)
 

@@ -3,7 +3,10 @@
 
 Each job takes ``(spark, base_dir)`` and returns a DataFrame; jobs whose
 purpose is a stored table also write it (under the shared checkpoint folder,
-see :mod:`marginwatch.plans.common`) and return the stored copy.
+see :mod:`marginwatch.plans.common`) and return the stored copy. Jobs that
+use the order rollup in several branches stage it first
+(:func:`~marginwatch.plans.common.staged_rollup`), so the export is scanned
+and rolled up once per job rather than once per branch.
 """
 
 from __future__ import annotations
@@ -105,35 +108,35 @@ def rank_losses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loss_anchors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.loss_anchors(common.rollup(spark, base_dir))
+    return losses.loss_anchors(common.staged_rollup(spark, base_dir))
 
 
 def customer_loss_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.customer_loss_profile(common.rollup(spark, base_dir))
+    return losses.customer_loss_profile(common.staged_rollup(spark, base_dir))
 
 
 def loss_trail_1(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.loss_trail(common.rollup(spark, base_dir), 1)
+    return losses.loss_trail(common.staged_rollup(spark, base_dir), 1)
 
 
 def loss_trail_2(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.loss_trail(common.rollup(spark, base_dir), 2)
+    return losses.loss_trail(common.staged_rollup(spark, base_dir), 2)
 
 
 def loss_trail_3(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.loss_trail(common.rollup(spark, base_dir), 3)
+    return losses.loss_trail(common.staged_rollup(spark, base_dir), 3)
 
 
 def orders_from_loss(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.orders_from_loss(common.rollup(spark, base_dir))
+    return losses.orders_from_loss(common.staged_rollup(spark, base_dir))
 
 
 def orders_before_loss(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.orders_before_loss(common.rollup(spark, base_dir))
+    return losses.orders_before_loss(common.staged_rollup(spark, base_dir))
 
 
 def loss_anchor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.loss_anchor_summary(common.rollup(spark, base_dir))
+    return losses.loss_anchor_summary(common.staged_rollup(spark, base_dir))
 
 
 def customer_order_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,7 +158,7 @@ def market_profit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_loss_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    roll = common.rollup(spark, base_dir)
+    roll = common.staged_rollup(spark, base_dir)
     return reports.segment_loss_profile(roll, losses.customer_loss_profile(roll))
 
 
@@ -176,16 +179,16 @@ def customer_loss_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def recovered_after_first_loss(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.recovered_after_first_loss(losses.customer_loss_profile(common.rollup(spark, base_dir)))
+    return reports.recovered_after_first_loss(losses.customer_loss_profile(common.staged_rollup(spark, base_dir)))
 
 
 def no_order_after_first_loss(spark: SparkSession, base_dir: str) -> DataFrame:
-    roll = common.rollup(spark, base_dir)
+    roll = common.staged_rollup(spark, base_dir)
     return reports.no_order_after_first_loss(roll, losses.loss_anchors(roll))
 
 
 def days_to_next_order_after_loss(spark: SparkSession, base_dir: str) -> DataFrame:
-    roll = common.rollup(spark, base_dir)
+    roll = common.staged_rollup(spark, base_dir)
     return reports.days_to_next_order_after_loss(roll, losses.loss_anchors(roll))
 
 
@@ -222,7 +225,7 @@ def market_region_profit_rollup(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def first_loss_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
-    roll = common.rollup(spark, base_dir)
+    roll = common.staged_rollup(spark, base_dir)
     return reports.first_loss_cohorts(losses.customer_loss_profile(roll), losses.loss_anchors(roll))
 
 
@@ -257,7 +260,7 @@ def corrected_order_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corrected_customer_loss_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.customer_loss_profile(common.corrected_rollup(spark, base_dir))
+    return losses.customer_loss_profile(common.staged_corrected_rollup(spark, base_dir))
 
 
 def correction_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -345,7 +348,7 @@ def visit_to_order_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profit_recovery_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.profit_recovery_time(common.rollup(spark, base_dir))
+    return losses.profit_recovery_time(common.staged_rollup(spark, base_dir))
 
 
 def repeat_loss_products(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,15 +55,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting is required. Only a ``local[...]`` session,
     whose single machine is the whole cluster, gets a fresh folder of its
-    own when the setting is missing; it is recorded in the session so that
-    every job of the run shares it.
+    own when the setting is missing; it is recorded as the context's
+    checkpoint folder so that every job of the run shares it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="marginwatch-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        # The setting cannot change on a running session; the context's
+        # checkpoint folder records the fallback for every later job.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marginwatch-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that stage data or keep "

@@ -20,7 +20,7 @@ def spark():
     session = build_session("local[4]", app_name="marginwatch-tests", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="mw-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mw-ckpt-"))
     ensure_checkpoint_dir(session)
     yield session
     session.stop()
