@@ -60,11 +60,10 @@ def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     spaced-out letters into one word. It never joins two texts.
     """
     c, starts = classes(texts)
-    space = c == SPACE
+    space = np.concatenate((c == SPACE, [True, True]))
     lone = np.zeros(len(c), bool)
-    lone[2:-2] = space[2:-2] & space[:-4] & space[4:] & ~space[1:-3] & ~space[3:-1]
-    if len(c) > 3:
-        lone[2:-2] |= space[2:-2] & ~space[1:-3] & ~space[3:-1] & (np.roll(lone, 2)[2:-2] | space[:-4] & space[4:])
+    # A space with a single sign, itself between spaces, on either side.
+    lone[2:] = space[2:-2] & space[:-4] & space[4:] & ~space[1:-3] & ~space[3:-1]
     lone[starts] = False
     c = np.where(lone, OTHER, c)
     words = np.flatnonzero(c == SPACE)
