@@ -17,6 +17,7 @@ from marginwatch.plans.common import staged
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 BINS = 4096  # of the order, per source; only the bin of the cut is sorted
+SALTS = 32  # tasks that share a source in joins with facts about sources
 
 
 def word_count(text: Column) -> Column:
@@ -48,6 +49,11 @@ def source_targets(sizes: DataFrame, share: float, repeats: float, weights: tupl
     return fair.select("source", "source_size", target.cast("double").alias("target"))
 
 
+def salted(sources: DataFrame) -> DataFrame:
+    """A copy of each source's row for every salt."""
+    return sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def mix_sources(
     sizes: DataFrame, share: float = 1.5, repeats: float = 2.0, weights: tuple[float, ...] = WEIGHTS, seed: int = 11
 ) -> DataFrame:
@@ -71,8 +77,10 @@ def mix_sources(
     targets = targets.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     u = F.greatest(hashed_share("doc_id", seed), F.lit(1e-12))
-    docs = sizes.select("doc_id", "source", "size", key.alias("key"), u.alias("u"))
-    docs = docs.join(targets.select(key.alias("key"), "source_size", "target", "whole", "chance", "rest"), "key")
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
+    docs = sizes.select("doc_id", "source", "size", key.alias("key"), salt.alias("salt"), u.alias("u"))
+    facts = targets.select(key.alias("key"), "source_size", "target", "whole", "chance", "rest")
+    docs = docs.join(salted(facts), ["key", "salt"])
     odds = F.col("chance") / (1 - F.col("chance"))
     docs = docs.withColumn("rank", F.when(F.col("chance") > 0, F.col("u") / (1 - F.col("u")) / odds))
     # The random part alone spreads evenly over the bins and keeps the order.
@@ -84,7 +92,7 @@ def mix_sources(
     cut = bins.where("until > rest").groupBy("key").agg(
         F.min("bin").alias("cut"), F.min_by(F.col("until") - F.col("words"), "bin").alias("before")
     )
-    docs = docs.join(cut, "key", "left")
+    docs = docs.join(salted(cut), ["key", "salt"], "left")
     inside = Window.partitionBy("key").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     edge = docs.where("bin = cut and chance > 0").select(
         "key", "doc_id", "size", "rest", (F.col("before") + F.sum("size").over(inside)).alias("until")
@@ -92,7 +100,7 @@ def mix_sources(
     taken = edge.where("until <= rest").select("key", "doc_id", "until", "rest")
     reached = taken.groupBy("key").agg(F.max("until").alias("reached"))
     gaps = cut.join(reached, "key", "left").select("key", F.coalesce("reached", "before").alias("reached"))
-    spare = docs.where("chance > 0 and bin > cut and size > 0").join(gaps, "key").where("reached + size <= rest")
+    spare = docs.where("chance > 0 and bin > cut and size > 0").join(salted(gaps), ["key", "salt"]).where("reached + size <= rest")
     last = spare.groupBy("key").agg(F.max_by("doc_id", F.struct("size", -F.col("u"))).alias("doc_id"))
     extra = taken.select("key", "doc_id").union(last.select("key", "doc_id")).distinct().withColumn("extra", F.lit(1))
     chosen = docs.join(extra, ["key", "doc_id"], "left")
