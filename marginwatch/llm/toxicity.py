@@ -163,9 +163,9 @@ def highest_words(weights: np.ndarray, offset: float, texts: list[str]) -> np.nd
 
 def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int = 6) -> ToxicityModel | None:
     """Fit the machine on labelled texts; None unless both labels occur."""
-    bags = [set(t.lower().split()) for t in texts]
-    bad = Counter(w for bag, y in zip(bags, toxic) if y for w in bag)
-    clean = Counter(w for bag, y in zip(bags, toxic) if not y for w in bag)
+    bad, clean = Counter(), Counter()
+    for text, y in zip(texts, toxic):
+        (bad if y else clean).update(set(text.lower().split()))
     suspects = sorted((w for w in bad if w not in clean), key=lambda w: (-bad[w], w))
     if not suspects or not clean:
         return None
@@ -176,7 +176,9 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int
     clean_codes, clean_starts = classes(ranked)
     suspect_codes, suspect_starts = classes(suspects)
     positives, hard = seeds, ranked[:landmarks]
+    marks = z = None
     for _ in range(rounds):
+        del marks, z  # the largest arrays; the next ones take their place
         negatives = list(dict.fromkeys(hard + ranked[:2000] + shuffled[:6000]))
         marks = Landmarks(seeds[:landmarks] + hard)
         gram = marks.kernel(seeds[:landmarks] + hard)
@@ -226,14 +228,16 @@ def score_texts(model: ToxicityModel | None, texts: list[str | None]) -> list[fl
     return out
 
 
-def fit_toxicity_model(labelled: DataFrame, per_label: int = 1500) -> ToxicityModel | None:
+def fit_toxicity_model(documents: DataFrame, labels: DataFrame, per_label: int = 1500) -> ToxicityModel | None:
     """Train on at most about ``per_label`` toxic and as many clean documents.
 
-    ``labelled`` has doc_id, text and toxic (0 or 1); rows lacking a text or
-    label are left out.
+    ``documents`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1);
+    rows lacking a text or label are left out. The sample of the labels is
+    small enough to send to every task, so the documents are only scanned.
     """
-    known = labelled.where("text is not null and toxic is not null")
-    rows = sorted(labelled_sample(known, "doc_id", "toxic", per_label).select("doc_id", "text", "toxic").collect())
+    chosen = labelled_sample(labels.where("toxic is not null"), "doc_id", "toxic", per_label)
+    known = documents.where("text is not null").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
+    rows = sorted(known.select("doc_id", "text", "toxic").collect())
     return train([r.text for r in rows], [r.toxic for r in rows])
 
 
@@ -261,8 +265,7 @@ def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.7
     """
     documents = read_table(spark, base_dir, "documents", "doc_id", "text")
     labels = read_table(spark, base_dir, "labels", "doc_id", "toxic").where(fold_of("doc_id", 3) != 1)
-    chosen = labelled_sample(labels.where("toxic is not null"), "doc_id", "toxic", 1500)
-    model = fit_toxicity_model(documents.join(chosen, "doc_id"))
+    model = fit_toxicity_model(documents, labels)
     return score_toxicity(documents, model).select(
         "doc_id",
         (fold_of("doc_id", 3) == 1).alias("held_out"),
