@@ -7,114 +7,50 @@ rows. :func:`ordered_scan` computes the same values in three distributed
 steps:
 
 1. **Range split.** ``repartitionByRange`` on (group, order) cuts the sorted
-   sequence into ``P`` contiguous chunks of similar size; a hot group simply
-   spans many chunks. Each chunk is sorted within its partition.
-2. **Local scan.** ``mapInPandas`` walks each chunk once (vectorised with
-   numpy/pandas) and computes the row number, running sums and previous
-   values *within the chunk*, carrying state across Arrow batches. The
-   result is checkpointed to the shared checkpoint folder, which fixes the
-   chunk numbers and cuts lineage.
-3. **Stitch.** Because chunks are contiguous ranges of the sort order, only
-   the first group of a chunk can continue from earlier chunks. A summary of
-   each chunk (its first key and the state after its last row) has at most
-   ``P`` rows; a tiny self-join turns it into per-chunk offsets, which are
-   broadcast (bounded by ``P``) and added to the local values.
+   sequence into contiguous chunks of similar size; a hot group simply spans
+   many chunks. The rows are stored with their chunk number, which fixes the
+   split and cuts lineage.
+2. **Chunk windows.** Plain window functions partitioned by chunk and group
+   give the row number, running sums and previous values within the chunk.
+3. **Stitch.** Only the first group of a chunk can continue from the chunk
+   before it. A summary with one row per chunk carries the running totals of
+   the group that ends each chunk; the totals before a chunk are added to its
+   first group.
 
 The result equals the plain window computation, including NULL handling:
-running sums skip NULLs and stay NULL until the first non-NULL value.
+running sums skip NULLs and stay NULL until the first non-NULL value. Values
+keep their types throughout, so ids, decimals and dates are exact.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from marginwatch.session import ensure_checkpoint_dir
-
-
-def _same(a, b) -> bool:
-    a_null = a is None or (not isinstance(a, (str, bytes)) and pd.isna(a))
-    b_null = b is None or (not isinstance(b, (str, bytes)) and pd.isna(b))
-    if a_null or b_null:
-        return a_null and b_null
-    return bool(a == b)
-
-
-def _local_scan(group_cols, sum_cols, lag_cols):
-    """Per-partition scan over rows already sorted by (group, order)."""
-
-    def scan(batches):
-        from pyspark import TaskContext
-
-        chunk = TaskContext.get().partitionId()
-        pos0 = 0
-        carry = None  # state of the last row seen in this partition
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            new = np.zeros(n, dtype=bool)
-            for g in group_cols:
-                s = pdf[g]
-                prev = s.shift(1)
-                same = (s == prev).fillna(False).to_numpy(dtype=bool) | (
-                    s.isna().to_numpy() & prev.isna().to_numpy()
-                )
-                new |= ~same
-            continues = carry is not None and all(
-                _same(pdf[g].iloc[0], carry["key"][i]) for i, g in enumerate(group_cols)
-            )
-            new[0] = not continues
-            gid = np.cumsum(new)
-            first_group = gid == gid[0]
-            grouped = pdf.groupby(gid, sort=False)
-
-            lseq = grouped.cumcount().to_numpy(dtype=np.int64) + 1
-            if continues:
-                lseq = lseq + np.where(first_group, carry["seq"], 0)
-            out = {"_chunk": np.full(n, chunk, dtype=np.int32),
-                   "_pos": np.arange(pos0, pos0 + n, dtype=np.int64),
-                   "_lseq": lseq}
-            for c in sum_cols:
-                v = pdf.groupby(gid, sort=False)[f"_v_{c}"].cumsum().to_numpy(dtype=np.int64)
-                k = pdf.groupby(gid, sort=False)[f"_n_{c}"].cumsum().to_numpy(dtype=np.int64)
-                if continues:
-                    v = v + np.where(first_group, carry["v"][c], 0)
-                    k = k + np.where(first_group, carry["n"][c], 0)
-                out[f"_ls_{c}"] = v
-                out[f"_ln_{c}"] = k
-            for c in lag_cols:
-                lagged = pdf.groupby(gid, sort=False)[c].shift(1)
-                if continues:
-                    if lagged.dtype.kind not in "M":
-                        lagged = lagged.astype(object)
-                    lagged.iloc[0] = carry["lag"][c]
-                out[f"_lp_{c}"] = lagged
-            result = pdf.assign(**{k: v for k, v in out.items()})
-            last = n - 1
-            carry = {
-                "key": [pdf[g].iloc[last] for g in group_cols],
-                "seq": int(out["_lseq"][last]),
-                "v": {c: int(out[f"_ls_{c}"][last]) for c in sum_cols},
-                "n": {c: int(out[f"_ln_{c}"][last]) for c in sum_cols},
-                "lag": {c: pdf[c].iloc[last] for c in lag_cols},
-            }
-            pos0 += n
-            yield result
-
-    return scan
-
-
-def _null_safe_equal(left: list[Column], right: list[Column]) -> Column:
-    cond = None
-    for a, b in zip(left, right):
-        c = a.eqNullSafe(b)
-        cond = c if cond is None else cond & c
-    return cond
+
+from marginwatch.session import new_work_dir
+from marginwatch.sources.sinks import save_table
+
+CHUNK_BYTES = 256 << 20
+
+
+def chunk_count(df: DataFrame) -> int:
+    """Chunks for a scan: one per 256 MB of the tables that ``df`` reads, and at
+    least as many as the session's shuffle partitions."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    known = sum(size for size in sizes if size < 1 << 60)  # larger ones mean "unknown"
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-known // CHUNK_BYTES))
+
+
+def _all_equal(left: list[Column], right: list[Column]) -> Column:
+    return reduce(lambda a, b: a & b, [a.eqNullSafe(b) for a, b in zip(left, right)])
+
+
+def _plus(a: Column, b: Column) -> Column:
+    """Sum that is NULL only if both sides are."""
+    return F.coalesce(a + b, a, b)
 
 
 def ordered_scan(
@@ -134,88 +70,63 @@ def ordered_scan(
     ``c`` in ``lags`` ``prev_c`` (the value in the previous row of the group,
     NULL on the first row). ``order_by`` are sort expressions; groups sort
     ascending with NULLs first. Rows equal in every sort expression take
-    their positions in an unspecified order; with ``spread_ties`` a row id
-    is appended to the sort so that even a group of identical rows is split
-    across tasks.
+    their positions in an unspecified order; with ``spread_ties`` a hash of the
+    whole row and a random number are appended to the sort so that even a group
+    of identical rows is split across tasks.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     sums, lags = list(sums), list(lags)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base_cols = df.columns
-
-    prepared = df.withColumns(
+    sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_by)
+    prepared = df
+    if spread_ties:
+        prepared = df.withColumn("_tie", F.struct(F.xxhash64(*df.columns), F.rand(17)))
+        sort_exprs.append(F.col("_tie").asc())
+    ranged = prepared.repartitionByRange(partitions or chunk_count(df), *sort_exprs).sortWithinPartitions(*sort_exprs)
+    # Ascending within a chunk, and from chunk to chunk.
+    ranged = ranged.withColumns({"_chunk": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
+    stored = save_table(ranged, new_work_dir(spark, "ordered-scan"))
+
+    order = Window.partitionBy("_chunk", *group_cols).orderBy("_pos")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = stored.withColumns(
         {
-            **{f"_v_{c}": F.coalesce(F.col(c).cast("bigint"), F.lit(0)) for c in sums},
-            **{f"_n_{c}": F.col(c).isNotNull().cast("bigint") for c in sums},
+            "_seq": F.row_number().over(order).cast("bigint"),
+            **{f"_run_{c}": F.sum(F.col(c).cast("bigint")).over(so_far) for c in sums},
+            **{f"_prev_{c}": F.lag(c).over(order) for c in lags},
         }
     )
-    sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_by)
-    if spread_ties:
-        prepared = prepared.withColumn("_row_id", F.monotonically_increasing_id())
-        sort_exprs.append(F.col("_row_id").asc())
-
-    ranged = prepared.repartitionByRange(parts, *sort_exprs).sortWithinPartitions(*sort_exprs)
 
-    extra = [
-        T.StructField("_chunk", T.IntegerType(), False),
-        T.StructField("_pos", T.LongType(), False),
-        T.StructField("_lseq", T.LongType(), False),
-    ]
-    for c in sums:
-        extra += [T.StructField(f"_ls_{c}", T.LongType(), False),
-                  T.StructField(f"_ln_{c}", T.LongType(), False)]
-    for c in lags:
-        extra.append(T.StructField(f"_lp_{c}", ranged.schema[c].dataType, True))
-    out_schema = T.StructType(list(ranged.schema.fields) + extra)
-
-    local = ranged.mapInPandas(_local_scan(group_cols, sums, lags), out_schema)
-    local = local.persist(StorageLevel.MEMORY_AND_DISK)
-    local_cp = local.checkpoint(eager=True)
-    local.unpersist()
-
-    last_fields = group_cols + ["_lseq"] + [f"_ls_{c}" for c in sums] + [
-        f"_ln_{c}" for c in sums] + lags
-    summary = local_cp.groupBy("_chunk").agg(
-        F.min_by(F.struct(*[F.col(g) for g in group_cols]), F.col("_pos")).alias("_first"),
-        F.max_by(F.struct(*[F.col(c) for c in last_fields]), F.col("_pos")).alias("_last"),
-    )
-    firsts = summary.select(
-        F.col("_chunk").alias("_ochunk"),
-        *[F.col(f"_first.{g}").alias(f"_fk_{g}") for g in group_cols],
-    )
-    lasts = summary.select(
-        F.col("_chunk").alias("_bchunk"),
-        *[F.col(f"_last.{c}").alias(f"_b_{c}") for c in last_fields],
-    )
-    linked = firsts.join(
-        lasts,
-        _null_safe_equal([F.col(f"_fk_{g}") for g in group_cols],
-                         [F.col(f"_b_{g}") for g in group_cols])
-        & (F.col("_bchunk") < F.col("_ochunk")),
-        "inner",
+    # One row per chunk: the key it starts with, and the key, totals and last
+    # values it ends with.
+    totals = ["_seq", *[f"_run_{c}" for c in sums]]
+    chunks = local.groupBy("_chunk").agg(
+        F.min_by(F.struct(*group_cols), "_pos").alias("_first"),
+        F.max_by(F.struct(F.struct(*group_cols).alias("key"), *totals, F.struct(F.lit(0), *lags).alias("values")), "_pos").alias("_end"),
     )
-    offsets = linked.groupBy("_ochunk", *[f"_fk_{g}" for g in group_cols]).agg(
-        F.sum("_b__lseq").alias("_off_seq"),
-        *[F.sum(f"_b__ls_{c}").alias(f"_off_v_{c}") for c in sums],
-        *[F.sum(f"_b__ln_{c}").alias(f"_off_n_{c}") for c in sums],
-        *[F.max_by(F.col(f"_b_{c}"), F.col("_bchunk")).alias(f"_off_lag_{c}") for c in lags],
+    ended = Window.partitionBy("_end.key").orderBy("_chunk")
+    before = Window.orderBy("_chunk")
+    summed = chunks.select("_chunk", "_first", "_end", *[F.sum(f"_end.{t}").over(ended).alias(f"_sum{t}") for t in totals])
+    offsets = summed.select(
+        F.col("_chunk").alias("_at"),
+        "_first",
+        F.lag("_end").over(before).alias("_before"),
+        *[F.lag(f"_sum{t}").over(before).alias(f"_off{t}") for t in totals],
+    ).where(
+        F.col("_before").isNotNull()
+        & _all_equal([F.col(f"_first.{g}") for g in group_cols], [F.col(f"_before.key.{g}") for g in group_cols])
     )
 
-    joined = local_cp.join(
+    # At most one small row per chunk, so the broadcast stays small at any size.
+    joined = local.join(
         F.broadcast(offsets),
-        (F.col("_chunk") == F.col("_ochunk"))
-        & _null_safe_equal([F.col(g) for g in group_cols],
-                           [F.col(f"_fk_{g}") for g in group_cols]),
+        (F.col("_chunk") == F.col("_at"))
+        & _all_equal([F.col(g) for g in group_cols], [F.col(f"_first.{g}") for g in group_cols]),
         "left",
     )
-    cols = {"seq": F.col("_lseq") + F.coalesce(F.col("_off_seq"), F.lit(0))}
+    results = {"seq": F.col("_seq") + F.coalesce("_off_seq", F.lit(0))}
     for c in sums:
-        total = F.col(f"_ls_{c}") + F.coalesce(F.col(f"_off_v_{c}"), F.lit(0))
-        count = F.col(f"_ln_{c}") + F.coalesce(F.col(f"_off_n_{c}"), F.lit(0))
-        cols[f"run_{c}"] = F.when(count > 0, total)
+        results[f"run_{c}"] = _plus(F.col(f"_run_{c}"), F.col(f"_off_run_{c}"))
     for c in lags:
-        cols[f"prev_{c}"] = F.when(
-            (F.col("_lseq") == 1) & F.col("_off_seq").isNotNull(), F.col(f"_off_lag_{c}")
-        ).otherwise(F.col(f"_lp_{c}"))
-    return joined.withColumns(cols).select(*base_cols, *cols.keys())
+        continues = (F.col("_seq") == 1) & F.col("_off_seq").isNotNull()
+        results[f"prev_{c}"] = F.when(continues, F.col(f"_before.values.{c}")).otherwise(F.col(f"_prev_{c}"))
+    return joined.withColumns(results).select(*df.columns, *results)

@@ -204,7 +204,7 @@ def visit_to_order_attribution(log: DataFrame, clean: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("_is_view"),
     )
     stream = view_events.unionByName(item_events, allowMissingColumns=True)
-    order = [F.col("_ts").asc(), F.col("_kind").asc(), F.col("view_log_id").asc_nulls_last()]
+    order = [F.col("_ts").asc(), F.col("_kind").asc(), F.col("view_log_id").asc_nulls_last(), F.col("order_item_id").asc_nulls_last()]
     scanned = ordered_scan(stream, ["product_id", "_day"], order, sums=["_is_view"])
     keys = ["product_id", "_day", "run__is_view"]
     item_side = scanned.where((F.col("_kind") == 1) & (F.col("run__is_view") > 0)).select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginwatch.streaming.jobs import IncrementalItemLoad
+from marginwatch.streaming.tables import read_batches
 
 
 def load_batches(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
@@ -23,4 +24,4 @@ def load_batches(spark: SparkSession, landing_dir: str, state_dir: str) -> DataF
 
 
 def loaded_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(IncrementalItemLoad(state_dir).quarantine_path).drop("_batch")
+    return read_batches(spark, IncrementalItemLoad(state_dir).quarantine_path).drop("_batch")

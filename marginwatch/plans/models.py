@@ -1,14 +1,16 @@
 """Models learned from the cleaned items and order histories (Spark MLlib).
 
-Every model trains on a deterministic hash split (one fifth held out, by
-order or customer so that no order is on both sides) and returns its
-predictions for the held-out rows, so the output grows with the data and
-can be scored. Training is distributed: MLlib fits logistic regression and
+The classifiers are cross-fitted: rows are dealt into folds by a hash of
+their order or customer, and each fold is scored by a model trained on the
+others. So every row gets a score, and none from a model that has seen it.
+Training is distributed: MLlib fits logistic regression and
 k-means with tree aggregation over the partitions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -22,19 +24,22 @@ from marginwatch.operators import losses
 from marginwatch.operators.reports import _customer_losses
 from marginwatch.plans import common
 
-HOLDOUT_BUCKETS = 5
+FOLDS = 3
 SEED = 7
 
 
-def holdout(key) -> F.Column:
-    """True for the held-out fifth, chosen by a hash of ``key``."""
-    col = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(col), F.lit(HOLDOUT_BUCKETS)) == 0
+def fold_number(key: str) -> F.Column:
+    """Fold of a row, chosen by a hash of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(FOLDS))
 
 
 def _classifier(categorical: list[str], numeric: list[str]) -> Pipeline:
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
+    stages = []
     if categorical:
+        # One indexer for all columns counts their values in a single pass.
+        stages.append(StringIndexer(
+            inputCols=categorical, outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep"
+        ))
         stages.append(OneHotEncoder(
             inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
             handleInvalid="keep",
@@ -47,10 +52,19 @@ def _classifier(categorical: list[str], numeric: list[str]) -> Pipeline:
 
 
 def _fit_and_score(rows: DataFrame, key: str, categorical, numeric, keep: list[str]) -> DataFrame:
-    rows = rows.fillna(0.0, subset=list(numeric)).withColumn("_test", holdout(key))
-    model = _classifier(categorical, numeric).fit(rows.where(~F.col("_test")))
-    scored = model.transform(rows.where(F.col("_test")))
-    return scored.select(
+    """Score each row by a model trained on the other folds. The features are
+    staged once, as every fit passes over them many times."""
+    rows = rows.fillna(0.0, subset=list(numeric)).withColumn("_fold", fold_number(key))
+    rows = common.staged(rows.sparkSession, rows, "model-features")
+    parts = []
+    for fold in range(FOLDS):
+        others = rows.where(F.col("_fold") != fold)
+        if others.isEmpty():
+            others = rows
+        if others.isEmpty():
+            return rows.select(*keep, F.col("label").cast("int"), F.lit(0).alias("prediction"), F.lit(0.0).alias("score"))
+        parts.append(_classifier(categorical, numeric).fit(others).transform(rows.where(F.col("_fold") == fold)))
+    return reduce(DataFrame.union, parts).select(
         *keep,
         F.col("label").cast("int").alias("label"),
         F.col("prediction").cast("int").alias("prediction"),
@@ -81,7 +95,7 @@ def late_delivery_features(clean: DataFrame) -> DataFrame:
 
 
 def late_delivery_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out items scored for shipping later than planned."""
+    """Every item scored for shipping later than planned."""
     rows = late_delivery_features(common.cleaned(spark, base_dir))
     return _fit_and_score(
         rows, "order_id",
@@ -114,7 +128,7 @@ def fraud_order_features(clean: DataFrame) -> DataFrame:
 
 
 def fraud_order_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out orders scored for the suspected-fraud status."""
+    """Every order scored for the suspected-fraud status."""
     rows = fraud_order_features(common.cleaned(spark, base_dir))
     return _fit_and_score(
         rows, "order_id",
@@ -139,7 +153,8 @@ def customer_value_features(rollup: DataFrame) -> DataFrame:
 def customer_value_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Customers grouped by k-means over standardised lifetime profit, loss
     count and profit before and from the first loss."""
-    rows = customer_value_features(common.rollup(spark, base_dir))
+    rows = customer_value_features(common.staged_rollup(spark, base_dir))
+    rows = common.staged(spark, rows, "customer-features")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -165,8 +180,8 @@ def next_order_features(rollup: DataFrame) -> DataFrame:
 
 
 def next_order_loss_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Held-out customers' orders scored for losing money, from their history."""
-    rows = next_order_features(common.rollup(spark, base_dir)).withColumn(
+    """Every order after a customer's first scored for losing money, from the history before it."""
+    rows = next_order_features(common.staged_rollup(spark, base_dir)).withColumn(
         "loss_rate_before", F.col("losses_before") / F.col("orders_before")
     )
     return _fit_and_score(

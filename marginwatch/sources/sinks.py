@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marginwatch.session import read_marker, write_marker
+
+CURRENT = "_CURRENT"
+
 
 def save_table(
     df: DataFrame,
@@ -11,8 +17,13 @@ def save_table(
     partition_by: list[str] | None = None,
     input_paths: list[str] | None = None,
 ) -> DataFrame:
-    """Write ``df`` as parquet at ``path``, replacing an earlier run, and return
-    a DataFrame that reads the stored copy back.
+    """Write ``df`` as a new version of the table at ``path`` and return a
+    DataFrame that reads it back.
+
+    Each version has a folder of its own, and a small ``_CURRENT`` file, replaced
+    once the version is complete, names the one that :func:`read_table` reads. A
+    write that fails half-way leaves the earlier version in place. Old versions
+    are kept; who owns the table decides when to delete them.
 
     Writing onto one of the job's own inputs is refused: an overwrite would
     delete the data the plan is still reading.
@@ -22,11 +33,19 @@ def save_table(
         src = src.rstrip("/")
         if target == src or target.startswith(src + "/") or src.startswith(target + "/"):
             raise ValueError(f"refusing to write {path!r} over the job input {src!r}")
-    writer = df.write.mode("overwrite")
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(f"{target}/{version}")
+    write_marker(df.sparkSession, f"{target}/{CURRENT}", version)
+    return df.sparkSession.read.parquet(f"{target}/{version}")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table stored by :func:`save_table`."""
+    target = path.rstrip("/")
+    return spark.read.parquet(f"{target}/{read_marker(spark, f'{target}/{CURRENT}')}")
 
 
 def publish_view(spark: SparkSession, name: str, df: DataFrame, global_view: bool = False) -> str:

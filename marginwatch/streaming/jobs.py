@@ -26,7 +26,7 @@ from marginwatch.functions.money import MONEY
 from marginwatch.operators import cleaning, corrections as corr, losses, weblog
 from marginwatch.operators.rollup import ORDER_KEYS, exact_order_sums, merge_spellings
 from marginwatch.sources.items import normalize_columns
-from marginwatch.streaming.tables import DeltaLog, KeyedLog, write_batch
+from marginwatch.streaming.tables import DeltaLog, KeyedLog, read_batches, write_batch
 
 FILES_PER_BATCH = 1
 
@@ -84,8 +84,8 @@ class ItemStream:
         anchors.unpersist()
         live.unpersist()
 
-    def run(self, spark: SparkSession, landing_dir: str) -> None:
-        run_until_caught_up(file_stream(spark, landing_dir), self.handle, self.checkpoint)
+    def run(self, spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+        run_until_caught_up(file_stream(spark, landing_dir, files_per_batch), self.handle, self.checkpoint)
 
     def read_rollup(self, spark: SparkSession) -> DataFrame:
         return merge_spellings(self.orders.read(spark))
@@ -102,7 +102,7 @@ class ItemStream:
         )
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine_path).drop("_batch")
+        return read_batches(spark, self.quarantine_path).drop("_batch")
 
 
 # --- correction feed stream ----------------------------------------------------
@@ -136,8 +136,8 @@ class CorrectionStream:
         self.summaries.append(corr.correction_summary(usable), batch_id)
         flagged.unpersist()
 
-    def run(self, spark: SparkSession, landing_dir: str) -> None:
-        run_until_caught_up(file_stream(spark, landing_dir), self.handle, self.checkpoint)
+    def run(self, spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+        run_until_caught_up(file_stream(spark, landing_dir, files_per_batch), self.handle, self.checkpoint)
 
     def read_summary(self, spark: SparkSession) -> DataFrame:
         return corr.combine_summaries(self.summaries.read(spark))
@@ -146,7 +146,7 @@ class CorrectionStream:
         return corr.apply_summary(clean, self.read_summary(spark))
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine_path).drop("_batch").dropDuplicates(["correction_id"])
+        return read_batches(spark, self.quarantine_path).drop("_batch").dropDuplicates(["correction_id"])
 
 
 # --- request log streams -------------------------------------------------------
@@ -164,9 +164,9 @@ class ProductViewStream:
         self.counts = KeyedLog(f"{self.state_dir}/view_counts", ["product_id", "hour", "ip"])
         self.checkpoint = f"{self.state_dir}/_checkpoint"
 
-    def run(self, spark: SparkSession, landing_dir: str) -> None:
+    def run(self, spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         views = (
-            file_stream(spark, landing_dir)
+            file_stream(spark, landing_dir, files_per_batch)
             .where(F.col("product_id").isNotNull() & (F.col("http_status") < 400))
             .dropDuplicates(["log_id"])
             .withColumn("hour", F.date_trunc("hour", "event_ts").cast("timestamp_ntz"))
@@ -207,15 +207,17 @@ class VisitStream:
         history = self.requests.read(spark).join(touched, "ip", "left_semi")
         rebuilt = weblog.visit_sessions(history).persist()
         if self.visits.exists(spark):
-            before = self.visits.current(spark).join(touched, "ip", "left_semi")
+            # A replayed batch has stored its own removals already, so only
+            # older batches tell which visits it replaces.
+            before = self.visits.current(spark, before=batch_id).join(touched, "ip", "left_semi")
             gone = before.join(rebuilt, ["ip", "session_start"], "left_anti").select("ip", "session_start")
         else:
             gone = None
         self.visits.upsert(rebuilt, batch_id, deleted_keys=gone)
         rebuilt.unpersist()
 
-    def run(self, spark: SparkSession, landing_dir: str) -> None:
-        run_until_caught_up(file_stream(spark, landing_dir), self.handle, self.checkpoint)
+    def run(self, spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+        run_until_caught_up(file_stream(spark, landing_dir, files_per_batch), self.handle, self.checkpoint)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.visits.current(spark).select(
@@ -244,8 +246,8 @@ class IncrementalItemLoad:
         clean = cleaning.clean_items(raw, check_columns=False).dropDuplicates(["order_item_id"])
         self.items.upsert(clean, batch_id)
 
-    def run(self, spark: SparkSession, landing_dir: str) -> None:
-        run_until_caught_up(file_stream(spark, landing_dir), self.handle, self.checkpoint)
+    def run(self, spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
+        run_until_caught_up(file_stream(spark, landing_dir, files_per_batch), self.handle, self.checkpoint)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.items.current(spark).select(*cleaning.CLEAN_COLUMNS)

@@ -15,26 +15,41 @@ no more than its number of stored versions.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marginwatch.session import path_exists
+from marginwatch.session import path_exists, read_marker, write_marker
 
 BATCH = "_batch"
+SCHEMA = "_schema.json"
 DELETED = "_deleted"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the partition of ``batch_id`` under ``path`` with ``df``."""
+    """Replace the partition of ``batch_id`` under ``path`` with ``df``.
+
+    The schema is stored beside the batches, as an empty one writes no file."""
+    rows = df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
+    if not path_exists(df.sparkSession, f"{path}/{SCHEMA}"):
+        write_marker(df.sparkSession, f"{path}/{SCHEMA}", rows.schema.json())
     (
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH)
         .parquet(path)
     )
 
 
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """All stored batches, or those with a number below ``before``."""
+    schema = StructType.fromJson(json.loads(read_marker(spark, f"{path}/{SCHEMA}")))
+    stored = spark.read.schema(schema).parquet(path)
+    return stored if before is None else stored.where(F.col(BATCH) < before)
+
+
 class KeyedLog:
     """An upsert table: the newest stored version of each key wins."""
 
@@ -57,9 +72,10 @@ class KeyedLog:
             rows = rows.unionByName(tomb.withColumn(DELETED, F.lit(True)))
         write_batch(rows, self.path, batch_id)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Newest non-deleted row per key (NULL is a key value of its own)."""
-        stored = spark.read.parquet(self.path)
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Newest non-deleted row per key (NULL is a key value of its own), as of
+        all batches or of those numbered below ``before``."""
+        stored = read_batches(spark, self.path, before)
         cols = [c for c in stored.columns if c not in (BATCH, DELETED)]
         others = [c for c in cols if c not in self.keys]
         latest = stored.groupBy(*self.keys).agg(
@@ -84,4 +100,4 @@ class DeltaLog:
         write_batch(df, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BATCH)
+        return read_batches(spark, self.path).drop(BATCH)

@@ -1,4 +1,4 @@
-"""Models: held-out predictions exist for every held-out row and rank
+"""Models: every row is scored by a model that has not seen it, and scores rank
 positives above negatives better than chance; clusters cover everyone."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -14,16 +14,26 @@ def _auc(scored):
     return ev.evaluate(scored.withColumn("label", F.col("label").cast("double")))
 
 
-def test_late_delivery_model_scores_every_held_out_item(spark):
+def test_late_delivery_model_scores_every_item(spark):
     base = data_dir("sf0.01")
     scored = models.late_delivery_model(spark, base)
     clean = cleaning.clean_items(spark.read.parquet(f"{base}/order_items.parquet"))
-    held = models.late_delivery_features(clean).where(models.holdout("order_id"))
-    assert scored.count() == held.count() > 0
+    assert scored.count() == models.late_delivery_features(clean).count() > 0
     assert scored.where(F.col("score").isNull()).count() == 0
     assert _auc(scored) > 0.5
 
 
+def test_a_known_signal_is_learned_and_every_row_scored(spark):
+    rows = spark.range(900).select(
+        "id",
+        (F.col("id") % 3 == 0).cast("double").alias("label"),
+        F.when(F.col("id") % 3 == 0, "late").otherwise("fast").alias("kind"),
+        F.when(F.col("id") % 7 == 0, None).otherwise(F.col("id") % 5).cast("double").alias("noise"),
+    )
+    scored = models._fit_and_score(rows, "id", ["kind"], ["noise"], keep=["id"])
+    assert scored.count() == 900 and scored.where("label != prediction").count() == 0
+
+
 def test_next_order_loss_model_is_no_worse_than_the_majority_guess(spark):
     # In the test tables a loss does not depend on the customer's history,
     # so the check is held-out accuracy against always guessing the majority.
