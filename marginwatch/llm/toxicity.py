@@ -161,6 +161,19 @@ def highest_words(weights: np.ndarray, offset: float, texts: list[str]) -> np.nd
     return (top + np.maximum.reduceat(scores, first)) / 2 + offset
 
 
+def settings_of(words: set[str], texts: list[str]) -> Counter:
+    """How many different words stand before each of ``words`` in the texts.
+
+    Copies of one passage repeat its words in one setting, however many there
+    are, while an insult turns up beside anything.
+    """
+    found = set()
+    for text in texts:
+        run = text.lower().split()
+        found.update((a, b) for a, b in zip(["", *run], run) if b in words)
+    return Counter(word for _, word in found)
+
+
 def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int = 6) -> ToxicityModel | None:
     """Fit the machine on labelled texts; None unless both labels occur."""
     bad, clean = Counter(), Counter()
@@ -170,7 +183,9 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int
     if not suspects or not clean:
         return None
     floor = max(2, round(0.01 * sum(map(bool, toxic))))
-    seeds = [w for w in suspects if bad[w] >= floor] or suspects[:20]
+    seeds = [w for w in suspects if bad[w] >= floor]
+    settings = settings_of(set(seeds), [text for text, y in zip(texts, toxic) if y])
+    seeds = [w for w in seeds if settings[w] >= floor] or suspects[:20]
     ranked = sorted(clean, key=lambda w: (-clean[w], w))
     shuffled = [ranked[i] for i in np.random.default_rng(1).permutation(len(ranked))]
     clean_codes, clean_starts = classes(ranked)
@@ -195,8 +210,11 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int
         worst = [ranked[i] for i in np.argsort(-scores, kind="stable")[:landmarks] if scores[i] > -0.5]
         bar = max(0.2, float(np.quantile(scores, 0.9995)))
         found = word_scores(suspect_codes, suspect_starts, weights) + offset
+        before = positives, hard
         positives = sorted({*seeds, *(x for x, score in zip(suspects, found) if score > bar)})
         hard = list(dict.fromkeys(hard + worst))
+        if (positives, hard) == before:
+            break
     top = np.concatenate([highest_words(weights, offset, run) for run in steps(texts)])
     slope, middle = fit_curve(top, np.asarray(toxic, float))
     return ToxicityModel(weights, offset, slope, middle)
@@ -233,12 +251,23 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, per_label: int =
 
     ``documents`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1);
     rows lacking a text or label are left out. The sample of the labels is
-    small enough to send to every task, so the documents are only scanned.
+    small enough to send to every task, so the documents are only scanned. One
+    task takes in the chosen texts and trains; only the weights return.
     """
     chosen = labelled_sample(labels.where("toxic is not null"), "doc_id", "toxic", per_label)
     known = documents.where("text is not null").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
-    rows = sorted(known.select("doc_id", "text", "toxic").collect())
-    return train([r.text for r in rows], [r.toxic for r in rows])
+    names = ["weights", "offset", "slope", "middle"]
+
+    def learn(batches):
+        rows = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        model = train([text for _, text, _ in rows], [toxic for *_, toxic in rows])
+        if model:
+            values = [model.weights.tobytes(), model.offset, model.slope, model.middle]
+            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in values], names)
+
+    sample = known.select("doc_id", "text", "toxic").repartition(1)
+    row = sample.mapInArrow(learn, "weights binary, offset double, slope double, middle double").first()
+    return ToxicityModel(np.frombuffer(row.weights, np.float32), row.offset, row.slope, row.middle) if row else None
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -44,6 +44,8 @@ def test_language_model_of_an_empty_table(spark):
     docs = documents(spark, [])
     assert language_id.fit_language_model(docs) is None
     assert language_id.keep_known_languages(spark, docs, "").count() == 0
+    unnamed = documents(spark, [(1, "some words", None, None, 0), (2, "12", None, None, 0), (3, None, None, None, 0)])
+    assert [r.doc_id for r in language_id.keep_known_languages(spark, unnamed, "").collect()] == [1]
     assert language_id.predict(None, ["text", None]) == (["und", "und"], [0.0, 0.0])
 
 
@@ -70,6 +72,28 @@ def test_insults_are_found_in_unseen_and_altered_form(toxicity_model):
     assert max(low) < 0.5 < min(high)
 
 
+def test_words_of_a_copied_toxic_text_are_not_learned():
+    rng = random.Random(6)
+    copied = "zumbral quefta orlinde vashti"  # made-up words that only the copied text holds
+    texts = [sentence(ENGLISH, rng, 40) for _ in range(150)]
+    toxic = [f"{sentence(ENGLISH, rng)} {INSULTS[i % 3]} {sentence(ENGLISH, rng)} {INSULTS[(i + 1) % 3]}" for i in range(60)]
+    toxic += [f"{copied} {INSULTS[0]} {INSULTS[1]}"] * 30
+    model = toxicity.train(texts + toxic, [0] * len(texts) + [1] * len(toxic))
+    clean, insult = toxicity.score_texts(model, [f"{texts[0]} {copied}", f"{texts[0]} {INSULTS[0]} and {INSULTS[2]}"])
+    assert clean < 0.5 < insult
+
+
+def test_toxicity_model_from_tables(spark):
+    rng = random.Random(7)
+    texts = [f"{sentence(ENGLISH, rng)} {INSULTS[i % 3]} {INSULTS[(i + 1) % 3]}" if i % 2 else sentence(ENGLISH, rng) for i in range(80)]
+    docs = documents(spark, [(i, text, None, None, 0) for i, text in enumerate([*texts, None])])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)] + [(80, 1), (None, 1), (3, None)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity_model(docs, labels)
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert len(found) == 81 and all((found[i] >= 0.5) == (i % 2 == 1) for i in range(80))
+    assert toxicity.fit_toxicity_model(docs.limit(0), labels) is None
+
+
 def test_toxicity_of_odd_texts(toxicity_model):
     scores = toxicity.score_texts(toxicity_model, [None, "", " ", "a", "x" * 300_000, "the " * 50_000])
     assert all(0 <= s < 0.7 for s in scores) and scores[0] == scores[1]
