@@ -150,9 +150,12 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in no language at all (no text, or no letter in it).
 
-    The language of the others replaces ``lang`` where that is missing.
+    The language of the others replaces ``lang`` where that is missing. If no
+    document names a language, nothing can be learned and ``lang`` stays null.
     """
     model = fit_language_model(documents)
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(documents, model, documents.columns)
     named = judged.where(F.col("lang_pred") != UNDETERMINED).select("row.*", F.col("lang_pred").alias("__named"))
     return named.withColumn("lang", F.coalesce("lang", "__named")).select(*documents.columns)

@@ -119,8 +119,12 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_mix(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """The documents as the mix takes them: left out, kept, or repeated."""
+    """The documents as the mix takes them: left out, kept, or repeated.
+
+    Rows that share an id, or have none, are repeated alike.
+    """
     sizes = staged(spark, documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    copies = mix_sources(sizes).where("copies > 0").select("doc_id", F.col("copies").alias("__copies"))
-    repeated = documents.join(copies.distinct(), "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    copies = mix_sources(sizes).groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies")).where("__copies > 0")
+    repeated = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")))
+    repeated = repeated.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
     return repeated.select(*documents.columns)

@@ -258,6 +258,9 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates (five-word shingles)."""
-    kept = near_duplicates(spark, documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """Keep one document of each group of near-duplicates (five-word shingles).
+
+    Rows that share an id stay or go together; rows without one stay.
+    """
+    others = near_duplicates(spark, documents).where("doc_id != component_id").select("doc_id")
+    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)

@@ -205,6 +205,13 @@ def test_mix_stage_repeats_documents(spark):
     assert mixed.columns == docs.columns and abs(mixed.count() - 45) <= 3
 
 
+def test_stages_keep_rows_without_an_id(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    docs = spark.createDataFrame([(None, text, "a"), (None, None, None), (5, text, "a")], "doc_id long, text string, source string")
+    assert near_duplicates.drop_near_duplicates(spark, docs, "").count() == 3
+    assert mixing.apply_mix(spark, docs.where("text is not null"), "").where("doc_id is null").count() >= 1
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choice(["one", "Zwölf", "x1", "它们", "don't", "\n\n", "  "]) for _ in range(rng.randrange(900))) for _ in range(40)]
