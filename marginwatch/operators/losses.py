@@ -29,7 +29,7 @@ from marginwatch.functions.money import MONEY, cents, from_cents
 from marginwatch.functions.text import ordinal_label
 from marginwatch.operators.sequence import ordered_scan
 from marginwatch.operators.skew import attach_by_key
-from marginwatch.session import ensure_checkpoint_dir
+from marginwatch.sources.sinks import stage
 
 PROFITABLE = "Profitable"
 UNPROFITABLE = "Unprofitable"
@@ -161,12 +161,6 @@ def customer_loss_profile(rollup: DataFrame, ks=ANCHOR_KS, out_type: str = PROFI
     return out.withColumn("profit_category", profit_category(F.col("customer_profit"))).select(*cols)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared checkpoint folder (cuts lineage)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _sides(rollup: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
     """Order rows of non-NULL customers paired with each non-NULL anchor k."""
     if anchors is None:
@@ -184,9 +178,9 @@ def orders_from_loss(rollup: DataFrame) -> DataFrame:
     """Orders at or after each customer's k-th loss with from-side totals.
 
     The paired rows feed the totals, the hot-key count and the salted join;
-    they are checkpointed once so that the pairing is not rebuilt for each.
+    they are staged once so that the pairing is not rebuilt for each.
     """
-    rows = _checkpointed(_sides(rollup).where(F.col("order_ts") >= F.col("anchor")))
+    rows = stage(_sides(rollup).where(F.col("order_ts") >= F.col("anchor")), "from-orders")
     totals = rows.groupBy("customer_id", "k").agg(
         F.sum("order_profit").cast(MONEY).alias("profit_from"),
         F.count("order_id").alias("orders_from"),
@@ -198,8 +192,8 @@ def orders_from_loss(rollup: DataFrame) -> DataFrame:
 
 def orders_before_loss(rollup: DataFrame) -> DataFrame:
     """Orders strictly before each customer's k-th loss with the before total
-    (paired rows checkpointed once, as in :func:`orders_from_loss`)."""
-    rows = _checkpointed(_sides(rollup).where(F.col("order_ts") < F.col("anchor")))
+    (paired rows staged once, as in :func:`orders_from_loss`)."""
+    rows = stage(_sides(rollup).where(F.col("order_ts") < F.col("anchor")), "before-orders")
     totals = rows.groupBy("customer_id", "k").agg(
         F.sum("order_profit").cast(MONEY).alias("profit_before")
     )
@@ -232,6 +226,7 @@ def loss_trail(rollup: DataFrame, k: int, n: int = TRAIL_LENGTH, anchors: DataFr
         _orders(rollup).where(F.col("customer_id").isNotNull()), anchor, ["customer_id"], "inner",
         salt_cols=["order_id", "order_ts", "order_profit"],
     ).where(F.col("order_ts") >= F.col("anchor"))
+    rows = stage(rows, "trail-orders")  # read by the totals and by the first orders
     totals = rows.groupBy("customer_id").agg(
         F.sum("order_profit").cast(MONEY).alias("profit_from"),
         F.count("order_id").cast(TRAIL_COUNT_TYPE).alias("orders_from"),

@@ -30,13 +30,21 @@ DUPLICATE_KEYS = [
 ]
 
 
+def possibly_repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows whose hash over ``columns`` occurs more than once: every row with
+    an equal one, and few others. Of most rows only the hash is shuffled."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
+    again = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return hashed.join(again, "_hash", "left_semi").drop("_hash")
+
+
 def duplicate_report(raw: DataFrame, keys=DUPLICATE_KEYS) -> DataFrame:
     """The second and later rows of every group of raw rows equal on the
     audit key (exact text, NULL equal to NULL), ranked 2..n.
 
     A group of copies can be huge, so the ranking uses the range-split
     ordered scan instead of a window over the whole group."""
-    rows = raw.select("order_item_id", *keys)
+    rows = possibly_repeated(raw.select("order_item_id", *keys), list(keys))
     ranked = ordered_scan(rows, list(keys), [F.col("order_item_id").asc_nulls_first()])
     return ranked.where(F.col("seq") > 1).select(
         "order_item_id", *keys, F.col("seq").alias("duplicate_rank")
@@ -55,22 +63,11 @@ def order_status_audit(raw: DataFrame) -> DataFrame:
 def country_spelling_audit(raw: DataFrame) -> DataFrame:
     """Every raw customer and destination country spelling with its count and
     the value cleaning turns it into."""
-    parts = []
-    for column, mapping in (
-        ("customer_country", CUSTOMER_COUNTRY_RECODE),
-        ("order_country", ORDER_COUNTRY_RECODE),
-    ):
-        parts.append(
-            raw.groupBy(F.col(column).alias("raw_value"))
-            .agg(F.count(F.lit(1)).alias("items"))
-            .select(
-                F.lit(column).alias("column_name"),
-                "raw_value",
-                "items",
-                recode(F.col("raw_value"), mapping).alias("cleaned_value"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    columns = {"customer_country": CUSTOMER_COUNTRY_RECODE, "order_country": ORDER_COUNTRY_RECODE}
+    values = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns]
+    counts = raw.select(F.inline(F.array(*values))).groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("items"))
+    customer, order = (recode(F.col("raw_value"), mapping) for mapping in columns.values())
+    return counts.withColumn("cleaned_value", F.when(F.col("column_name") == "customer_country", customer).otherwise(order))
 
 
 def reexported_item_groups(raw: DataFrame) -> DataFrame:
@@ -80,7 +77,7 @@ def reexported_item_groups(raw: DataFrame) -> DataFrame:
     other columns (NULL equal to NULL). The id list of a group is the output
     itself, so its size is that of the group."""
     other = [c for c in raw.columns if c != "order_item_id"]
-    ids = raw.dropDuplicates(["order_item_id"])
+    ids = possibly_repeated(raw, other).dropDuplicates(["order_item_id"])
     return (
         ids.groupBy(*other)
         .agg(

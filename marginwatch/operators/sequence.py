@@ -29,8 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginwatch.session import new_work_dir
-from marginwatch.sources.sinks import save_table
+from marginwatch.sources.sinks import stage
 
 CHUNK_BYTES = 256 << 20
 
@@ -74,7 +73,6 @@ def ordered_scan(
     whole row and a random number are appended to the sort so that even a group
     of identical rows is split across tasks.
     """
-    spark = df.sparkSession
     sums, lags = list(sums), list(lags)
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_by)
     prepared = df
@@ -84,7 +82,7 @@ def ordered_scan(
     ranged = prepared.repartitionByRange(partitions or chunk_count(df), *sort_exprs).sortWithinPartitions(*sort_exprs)
     # Ascending within a chunk, and from chunk to chunk.
     ranged = ranged.withColumns({"_chunk": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
-    stored = save_table(ranged, new_work_dir(spark, "ordered-scan"))
+    stored = stage(ranged, "ordered-scan")
 
     order = Window.partitionBy("_chunk", *group_cols).orderBy("_pos")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

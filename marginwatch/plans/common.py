@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marginwatch.operators.cleaning import clean_items
 from marginwatch.operators.corrections import apply_corrections
 from marginwatch.operators.rollup import order_rollup
-from marginwatch.session import checkpoint_root, new_work_dir
-from marginwatch.sources.sinks import save_table
+from marginwatch.session import checkpoint_root
+from marginwatch.sources.sinks import stage
 from marginwatch.sources.items import (
     dataset_path,
     read_access_log,
@@ -62,9 +62,10 @@ def staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     shuffles included, once per branch. The staged copy is built once, cuts
     lineage (a lost executor does not send the job back to the export), and
     each branch reads only the columns it needs. The folder is new for every
-    call, so repeated or concurrent runs never share one.
+    call, so repeated or concurrent runs never share one, and is deleted when
+    the application ends.
     """
-    return save_table(df, new_work_dir(spark, purpose))
+    return stage(df, purpose)
 
 
 def staged_rollup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -74,21 +74,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure the SparkContext checkpoints into ``spark.checkpoint.dir``."""
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root
-
-
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     return f"{root}/marginwatch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made once the application ends."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+
+
 def local_path(path: str) -> str | None:
     """Filesystem path of a ``file:`` or plain path, else None."""
     if path.startswith("file:"):

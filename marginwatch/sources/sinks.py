@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginwatch.session import read_marker, write_marker
+from marginwatch.session import delete_at_exit, new_work_dir, read_marker, write_marker
 
 CURRENT = "_CURRENT"
 
@@ -42,6 +42,15 @@ def save_table(
     return df.sparkSession.read.parquet(f"{target}/{version}")
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Store ``df`` in a fresh folder under the shared checkpoint folder and
+    read it back; the folder goes when the application ends."""
+    path = new_work_dir(df.sparkSession, purpose)
+    stored = save_table(df, path)
+    delete_at_exit(df.sparkSession, path)
+    return stored
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete version of a table stored by :func:`save_table`."""
     target = path.rstrip("/")

@@ -9,7 +9,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 @pytest.fixture(scope="session")
 def spark():
-    from marginwatch.session import build_session, ensure_checkpoint_dir
+    from marginwatch.session import build_session
 
     conf = {
         # Small hot-key threshold so that tests exercise the salted paths.
@@ -21,6 +21,5 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mw-ckpt-"))
-    ensure_checkpoint_dir(session)
     yield session
     session.stop()
