@@ -14,10 +14,11 @@ different texts are split into cells, so no group of copies meets in one task.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -31,7 +32,8 @@ RATE = 20.0
 TOP = 65535
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
-CELL = 512  # different texts of one cluster that a task compares at once
+CELL = 512  # different texts of one group that a task compares at once
+NEAR = 0.1  # Jaccard distance within which a leader stands for a member of its group
 
 _RANDOM = np.random.default_rng(20240607)
 _BYTE_HASH = _RANDOM.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,7 +90,7 @@ def plausible(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     ``least`` with the highest at any lower similarity; a pair is dropped only
     if the logarithms differ by more than ``doubt`` (five standard deviations).
     """
-    more, less = (a > b).sum(1), (a < b).sum(1)
+    more, less = (a > b).sum(-1), (a < b).sum(-1)
     same = REGISTERS - more - less
     u, v = size_a / (size_a + size_b), size_b / (size_a + size_b)
     most = np.minimum(u / v, v / u)
@@ -138,16 +140,44 @@ def sketch_documents(documents: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(sketch, schema.add("registers", "binary").add("bands", ArrayType(LongType())))
 
 
-def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of classes that share a band and may be similar enough.
+def cells(members: DataFrame, *group: str) -> DataFrame:
+    """doc_id and cell, for every cell in which a member (node) is compared.
 
-    In each band group only the links to its first member count, in an order by
-    hash; groups overlap over many bands, which joins their members up.
+    Any two members of a group meet in a cell. A group of more than ``CELL``
+    is dealt into blocks, and each pair of blocks is a cell.
     """
-    members = classes.select(F.col("doc_id").alias("b"), F.explode("bands").alias("band")).repartition("band")
-    leaders = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("b", "band") % 16, F.xxhash64("b"), "b")).alias("first"), F.count("*").alias("n"))
-    pairs = members.join(leaders.where("n > 1").select("band", F.col("first.b").alias("a")), "band").where("a != b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    blocks = members.groupBy(*group).agg(F.ceil(F.count("*") / (CELL // 2)).cast("int").alias("blocks"))
+    blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
+    placed = members.join(blocks, [*group]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return placed.withColumn("other", other).where("blocks = 1 or other != block").select(
+        F.col("node").alias("doc_id"),
+        F.struct(*group, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("cell"),
+    )
+
+
+def size_classes(size: Column, similarity: float) -> Column:
+    """The two classes of a set's size. Sets that reach ``similarity`` differ in
+    size by that factor at most, and so have a class in common."""
+    step = math.log(1 / similarity) + 1e-9
+    level = F.floor(F.log(size) / step)
+    return F.array(level, level + 1)
+
+
+def band_groups(classes: DataFrame, similarity: float) -> DataFrame:
+    """band, level, a and b: each member b of a group with the group's leader a.
+
+    A group shares a band and a size class.
+    """
+    members = classes.select(F.col("doc_id").alias("b"), "n_shingles", F.explode("bands").alias("band")).repartition("band")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = members.join(shared, "band").select("b", "band", F.explode(size_classes(F.col("n_shingles"), similarity)).alias("level"))
+    leaders = members.groupBy("band", "level").agg(F.min(F.struct(F.xxhash64("b", "band") % 16, F.xxhash64("b"), "b")).alias("first"))
+    return members.join(leaders.select("band", "level", F.col("first.b").alias("a")), ["band", "level"]).where("a != b")
+
+
+def leader_tests(classes: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """For pairs (a, b), whether they may be ``linked`` and whether they are ``near``."""
     side = lambda name: classes.select(
         F.col("doc_id").alias(name), F.col("registers").alias(f"registers_{name}"), F.col("n_shingles").alias(f"size_{name}")
     )
@@ -157,12 +187,59 @@ def candidate_links(classes: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            sketch = [np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u2").reshape(-1, REGISTERS) for i in (2, 3)]
+            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u2").reshape(-1, REGISTERS) for i in (2, 3))
             sizes = [batch.column(i).to_numpy(zero_copy_only=False).astype(float) for i in (4, 5)]
-            keep = pa.array(plausible(*sketch, *sizes, similarity))
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
+            near = (a == b).mean(1) >= 1 - NEAR
+            linked = near | plausible(a, b, *sizes, similarity - NEAR)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked), pa.array(near)], ["a", "b", "linked", "near"])
+
+    return pairs.mapInArrow(test, pairs.select("a", "b").schema.add("linked", "boolean").add("near", "boolean"))
+
+
+def candidate_links(spark: SparkSession, classes: DataFrame, similarity: float) -> DataFrame:
+    """Edges (a, b) that join up all classes that share a band and may be
+    similar enough.
+
+    Each member of a band group is tested against the group's leader. What
+    resembles a member near the leader also resembles the leader, less by
+    ``NEAR`` at most (Jaccard distances obey the triangle inequality), so links
+    to leaders are looser by that much and near members need no other test.
+    Where some member has no link to the leader, all that are not near it are
+    compared with each other.
+    """
+    groups = staged(spark, band_groups(classes, similarity), "band-groups")
+    tests = staged(spark, leader_tests(classes, groups.select("a", "b").distinct(), similarity), "leader-tests")
+    rest = groups.join(tests.where("not near"), ["a", "b"])
+    open_groups = rest.groupBy("band", "level").agg(F.count("*").alias("n"), F.bool_and("linked").alias("done")).where("n > 1 and not done")
+    rest = rest.join(open_groups.select("band", "level"), ["band", "level"]).select(F.col("b").alias("node"), "band", "level")
+    rest = staged(spark, rest, "open-groups")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table.column("doc_id").to_numpy()
+        sketch = np.frombuffer(b"".join(table.column("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+        sizes = table.column("n_shingles").to_numpy().astype(float)
+        linked = [plausible(sketch[i : i + 16, None], sketch, sizes[i : i + 16, None], sizes, similarity) for i in range(0, len(ids), 16)]
+        group = first_reached(np.concatenate(linked))
+        other = group != np.arange(len(ids))
+        return pa.table({"a": ids[other], "b": ids[group[other]]})
 
-    return pairs.mapInArrow(test, pairs.select("a", "b").schema)
+    sketches = classes.select("doc_id", "registers", "n_shingles")
+    found = cells(rest, "band", "level").join(sketches, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
+    return tests.where("linked").select("a", "b").union(found)
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row it is linked
+    to, directly or over others."""
+    n = len(linked)
+    np.fill_diagonal(linked, True)
+    group = np.arange(n)
+    while True:
+        lower = np.where(linked, group, n).min(1)
+        lower = lower[lower]
+        if (lower == group).all():
+            return group
+        group = lower
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -186,31 +263,14 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part[row[a:b], at[a:b] - start] = 1
         shared += part @ part.T
     union = sizes[:, None] + sizes - shared
-    linked = 100 * shared >= percent * union
-    np.fill_diagonal(linked, True)
-    group = np.arange(n)
-    while True:
-        lower = np.where(linked, group, n).min(1)
-        lower = lower[lower]
-        if (lower == group).all():
-            return group
-        group = lower
+    return first_reached(100 * shared >= percent * union)
 
 
 def confirmed_links(documents: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges (a, b) that join exactly the classes linked on their full sets.
 
-    ``clusters`` has node and component. A cluster of more than ``CELL`` texts
-    is dealt into blocks, and each pair of blocks is compared by itself.
+    ``clusters`` has node and component.
     """
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / (CELL // 2)).cast("int").alias("blocks"))
-    blocks = blocks.withColumn("blocks", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")))
-    placed = clusters.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = placed.withColumn("other", other).where("blocks = 1 or other != block").select(
-        F.col("node").alias("doc_id"),
-        F.struct("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("cell"),
-    )
     texts = documents.select("doc_id", "text").join(clusters.select(F.col("node").alias("doc_id")), "doc_id")
 
     def hashes(batches):
@@ -226,7 +286,7 @@ def confirmed_links(documents: DataFrame, clusters: DataFrame, width: int, perce
         other = group != np.arange(len(ids))
         return pa.table({"a": ids[other], "b": ids[group[other]]})
 
-    return cells.join(sets, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
+    return cells(clusters, "component").join(sets, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -242,7 +302,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, width: int = 5, p
     groups = filled.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     groups = staged(spark, groups, "classes")
     classes = filled.join(groups.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    clusters = connected_components(spark, candidate_links(classes, percent / 100))
+    clusters = connected_components(spark, candidate_links(spark, classes, percent / 100))
     links = connected_components(spark, confirmed_links(documents, clusters, width, percent))
     named = groups.join(links.withColumnRenamed("node", "first_id"), "first_id", "left")
     named = named.select("digest", F.coalesce("component", "first_id").alias("component_id"))

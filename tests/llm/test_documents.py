@@ -64,6 +64,20 @@ def test_near_duplicates_match_all_pairs(spark, width, monkeypatch):
     assert [r.n_shingles for r in got] == sizes
 
 
+@pytest.mark.parametrize("own", [24, 50])  # the longer texts in and beyond the size class of the short ones
+def test_near_duplicates_among_many_longer_texts_with_their_passage(spark, own):
+    rng = random.Random(own)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    texts, pairs = [], []
+    for _ in range(12):
+        passage = words(100)
+        pairs.append((len(texts), len(texts) + 1))
+        texts += [" ".join(passage + words(n)) for n in [9, 9] + [own] * 150]
+    got = near_duplicates.near_duplicates(spark, docs_of(spark, texts), 2).collect()
+    found = {r.doc_id: r.component_id for r in got if r.doc_id != r.component_id}
+    assert found == {b: a for a, b in pairs}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(spark, docs_of(spark, [])).count() == 0
 
