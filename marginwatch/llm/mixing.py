@@ -2,8 +2,8 @@
 
 Each source gets a target number of words. A document is taken as many whole
 times as its source's target covers for sure; for the rest, documents are
-ranked by random odds divided by the odds of their inclusion, and the first in
-that order are taken until the target is met.
+ranked by random odds divided by the odds of their inclusion, and are taken in
+that order wherever they still fit the target.
 """
 
 from __future__ import annotations
@@ -54,6 +54,32 @@ def salted(sources: DataFrame) -> DataFrame:
     return sources.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
 
+def cut_bins(bins: DataFrame) -> DataFrame:
+    """For each key whose words exceed its room: the bin where they do (cut),
+    the words before it, and the room. ``bins`` has key, bin, words and room."""
+    bins = bins.withColumn("until", F.sum("words").over(Window.partitionBy("key").orderBy("bin")))
+    return bins.where("until > room").groupBy("key").agg(
+        F.min("bin").alias("cut"), F.min_by(F.col("until") - F.col("words"), "bin").alias("before"), F.first("room").alias("room")
+    )
+
+
+def take_and_go_on(docs: DataFrame, cut: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents taken of the cut bins, and those after them that still fit.
+
+    ``docs`` has the cut of its key, if any. The first document that does not
+    fit is set aside; the others come with the room that is left.
+    """
+    columns = ["key", "salt", "doc_id", "size", "rank", "bin"]
+    inside = Window.partitionBy("key").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    edge = docs.where("bin = cut").withColumn("until", F.col("before") + F.sum("size").over(inside))
+    taken = edge.where("until <= room")
+    reached = taken.groupBy("key").agg(F.max("until").alias("reached"))
+    left = cut.join(reached, "key", "left").select("key", (F.col("room") - F.coalesce("reached", "before")).alias("room"))
+    later = edge.where("until > room").select(*columns).union(docs.where("bin > cut").select(*columns))
+    later = later.where("size > 0").join(salted(left), ["key", "salt"]).where("size <= room")
+    return taken.select("key", "doc_id"), later.select(*columns, "room")
+
+
 def mix_sources(
     sizes: DataFrame, share: float = 1.5, repeats: float = 2.0, weights: tuple[float, ...] = WEIGHTS, seed: int = 11
 ) -> DataFrame:
@@ -67,8 +93,8 @@ def mix_sources(
 
     The running total of a source is found in two steps, over ``BINS`` parts of
     the order and then within the one part where the target is met, so a source
-    with most of the rows is never sorted as a whole. One last document per
-    source, the largest that fits, fills what is then still missing.
+    with most of the rows is never sorted as a whole. A document that does not
+    fit is set aside and the total goes on over those after it, until none fits.
     """
     targets = source_targets(sizes, share, repeats, weights)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -86,23 +112,19 @@ def mix_sources(
     # The random part alone spreads evenly over the bins and keeps the order.
     docs = docs.withColumn("bin", F.floor(F.col("u") * BINS))
 
-    order = Window.partitionBy("key").orderBy("bin")
-    bins = docs.where("chance > 0").groupBy("key", "bin").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
-    bins = bins.withColumn("until", F.sum("words").over(order))
-    cut = bins.where("until > rest").groupBy("key").agg(
-        F.min("bin").alias("cut"), F.min_by(F.col("until") - F.col("words"), "bin").alias("before")
-    )
+    ranked = docs.where("chance > 0")
+    cut = cut_bins(ranked.groupBy("key", "bin").agg(F.sum("size").alias("words"), F.first("rest").alias("room")))
     docs = docs.join(salted(cut), ["key", "salt"], "left")
-    inside = Window.partitionBy("key").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    edge = docs.where("bin = cut and chance > 0").select(
-        "key", "doc_id", "size", "rest", (F.col("before") + F.sum("size").over(inside)).alias("until")
-    )
-    taken = edge.where("until <= rest").select("key", "doc_id", "until", "rest")
-    reached = taken.groupBy("key").agg(F.max("until").alias("reached"))
-    gaps = cut.join(reached, "key", "left").select("key", F.coalesce("reached", "before").alias("reached"))
-    spare = docs.where("chance > 0 and bin > cut and size > 0").join(salted(gaps), ["key", "salt"]).where("reached + size <= rest")
-    last = spare.groupBy("key").agg(F.max_by("doc_id", F.struct("size", -F.col("u"))).alias("doc_id"))
-    extra = taken.select("key", "doc_id").union(last.select("key", "doc_id")).distinct().withColumn("extra", F.lit(1))
+    extra, later = take_and_go_on(docs.where("chance > 0"), cut)
+    spark = sizes.sparkSession
+    while not (later := staged(spark, later, "mix-later")).isEmpty():
+        next_cut = cut_bins(later.groupBy("key", "bin").agg(F.sum("size").alias("words"), F.first("room").alias("room")))
+        next_cut = staged(spark, next_cut, "mix-cuts")
+        placed = later.drop("room").join(salted(next_cut), ["key", "salt"], "left")
+        taken, later = take_and_go_on(placed, next_cut)
+        whole = placed.where("cut is null or bin < cut").select("key", "doc_id")
+        extra = extra.union(taken).union(whole)
+    extra = extra.distinct().withColumn("extra", F.lit(1))
     chosen = docs.join(extra, ["key", "doc_id"], "left")
     more = F.when((F.col("chance") > 0) & (F.col("cut").isNull() | (F.col("bin") < F.col("cut"))), 1)
     copies = F.col("whole") + F.coalesce(more, "extra", F.lit(0))

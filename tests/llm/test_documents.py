@@ -206,6 +206,19 @@ def test_mix_meets_the_targets(spark):
         assert abs(taken[s] - targets[s]) <= 200
 
 
+def test_mix_goes_on_past_documents_that_do_not_fit(spark):
+    rows = [(100 * k + i, f"s{k}", 400 if i == 0 else 5 + i % 3) for k in range(12) for i in range(100)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), share=0.6, weights=(1.0,)).collect()
+    missing, spare = {}, defaultdict(list)
+    for r in got:
+        missing[r.source] = missing.get(r.source, r.target) - r.size * r.copies
+        if not r.copies:
+            spare[r.source].append(r.size)
+    assert len(missing) == 12
+    for source, words in missing.items():
+        assert 0 <= words < min(spare[source])
+
+
 def test_mix_of_an_empty_table_and_of_texts_without_words(spark):
     empty = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mixing.mix_sources(empty).count() == 0
