@@ -153,8 +153,9 @@ def with_date_validity(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_valid_rows(raw: DataFrame) -> DataFrame:
-    """Cleaning of rows whose date text is valid (no filtering here)."""
+def clean_valid_rows(raw: DataFrame, also: list[str] = ()) -> DataFrame:
+    """Cleaning of rows whose date text is valid (no filtering here). Columns
+    named in ``also`` stay as they are."""
     df = raw.withColumns(
         {
             "order_ts": parse_export_ts("order_date_dateorders"),
@@ -166,7 +167,7 @@ def clean_valid_rows(raw: DataFrame) -> DataFrame:
         }
     )
     df = df.withColumnsRenamed(RENAMES)
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *also)
 
 
 def clean_items(raw: DataFrame, check_columns: bool = True) -> DataFrame:
@@ -180,16 +181,13 @@ def clean_items(raw: DataFrame, check_columns: bool = True) -> DataFrame:
 
 def invalid_date_rows(raw: DataFrame) -> DataFrame:
     """Quarantine: one row per raw row and invalid date field, with the text
-    exactly as stored. These are exactly the rows :func:`clean_items` skips."""
-    parts = [
-        raw.where(~export_ts_is_valid(source)).select(
-            "order_item_id",
-            F.lit(field).alias("field"),
-            F.col(source).alias("raw_text"),
-        )
+    exactly as stored. These are exactly the rows :func:`clean_items` skips.
+    Both fields are tested in one scan."""
+    invalid = [
+        F.when(~export_ts_is_valid(source), F.struct(F.lit(field).alias("field"), F.col(source).alias("raw_text")))
         for field, source in DATE_FIELDS.items()
     ]
-    return parts[0].unionByName(parts[1])
+    return raw.select("order_item_id", F.inline(F.array_compact(F.array(*invalid))))
 
 
 def live_items(clean: DataFrame) -> DataFrame:

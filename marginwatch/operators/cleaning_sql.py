@@ -152,3 +152,37 @@ g AS (SELECT COLUMNS(* EXCLUDE (order_item_id)), list(order_item_id ORDER BY ord
       FROM ids GROUP BY ALL)
 SELECT item_ids[1] AS first_item_id, item_ids, copies FROM g WHERE copies >= 2
 """
+
+RECOVER_UNATTRIBUTED_ITEMS_SQL = f"""
+WITH clean AS ({CLEAN_ORDER_ITEMS_SQL}),
+others AS (SELECT DISTINCT ON (order_item_id) order_item_id, order_customer_id, benefit_per_order FROM order_items),
+orders AS (SELECT order_id, min(order_ts) AS first_ts,
+             CASE WHEN count(DISTINCT customer_id) = 1 THEN min(customer_id) END AS only_customer
+           FROM clean WHERE order_id IS NOT NULL GROUP BY order_id),
+filled AS (SELECT c.order_item_id, c.order_id, coalesce(c.customer_id, order_customer_id, only_customer) AS customer_id,
+             coalesce(c.order_ts, first_ts) AS order_ts,
+             coalesce(c.order_profit_per_order, benefit_per_order,
+                      CAST(round(order_item_total * order_item_profit_ratio, 2) AS DECIMAL(18,2))) AS order_profit_per_order
+           FROM clean c JOIN others USING (order_item_id) LEFT JOIN orders o ON o.order_id = c.order_id
+           WHERE c.order_id IS NULL OR c.customer_id IS NULL OR c.order_ts IS NULL OR c.order_profit_per_order IS NULL)
+SELECT *, list_filter([CASE WHEN order_id IS NULL THEN 'order_id' END,
+                       CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+                       CASE WHEN order_ts IS NULL THEN 'order_ts' END,
+                       CASE WHEN order_profit_per_order IS NULL THEN 'order_profit_per_order' END],
+                      lambda x: x IS NOT NULL) AS still_missing
+FROM filled
+"""
+
+EXPORT_PROFIT_RECONCILIATION_SQL = f"""
+WITH clean AS (SELECT DISTINCT order_item_id, status_group, order_ts FROM ({CLEAN_ORDER_ITEMS_SQL}) c),
+judged AS (SELECT o.*, CASE WHEN c.order_item_id IS NULL THEN 'invalid_date'
+             WHEN status_group IS NULL THEN 'unknown_status'
+             WHEN status_group = 'Incomplete' THEN 'incomplete'
+             WHEN order_id IS NULL OR customer_id IS NULL OR order_ts IS NULL OR order_profit_per_order IS NULL THEN 'unattributed'
+             ELSE 'counted' END AS outcome
+           FROM order_items o LEFT JOIN clean c USING (order_item_id))
+SELECT outcome, count(order_item_id) AS items, count(order_item_id) - count(DISTINCT order_item_id) AS extra_copies,
+  CAST(coalesce(sum(sales), 0) AS DECIMAL(38,2)) AS sales, CAST(coalesce(sum(order_profit_per_order), 0) AS DECIMAL(38,2)) AS profit
+FROM unnest(['invalid_date', 'unknown_status', 'incomplete', 'unattributed', 'counted']) t(outcome)
+LEFT JOIN judged USING (outcome) GROUP BY outcome
+"""

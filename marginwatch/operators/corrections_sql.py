@@ -148,3 +148,26 @@ SELECT s.source, s.corrections, coalesce(g.items_decided, 0) AS items_decided,
   coalesce(g.ca, 0) AS customers_affected
 FROM s LEFT JOIN g ON s.source = g.source
 """
+
+# Computes the state of every corrected item anew for each month's end.
+PROFIT_RESTATEMENT_TRIANGLE_SQL = f"""
+WITH clean AS (SELECT *, date_trunc('month', order_ts) AS month FROM ({CLEAN_ORDER_ITEMS_SQL}) c WHERE order_ts IS NOT NULL),
+grid AS (SELECT month, CAST(a AS INTEGER) AS age, month + to_months(CAST(a AS INTEGER) + 1) AS cutoff
+         FROM (SELECT DISTINCT month FROM clean) m, range(0, 1200) r(a)
+         WHERE a = 0 OR month + to_months(CAST(a AS INTEGER)) <= (SELECT max(received_at) FROM item_corrections)),
+acts AS (SELECT *, lower(trim(action)) AS act, {{'at': corrected_at, 'id': correction_id}} AS place FROM item_corrections
+         WHERE lower(trim(action)) IN ('update', 'delete')),
+known AS (SELECT cutoff, order_item_id, arg_max(act, place) AS last_act,
+            arg_max(order_status, place) FILTER (act = 'update' AND order_status IS NOT NULL) AS new_status,
+            arg_max(order_profit_per_order, place) FILTER (act = 'update' AND order_profit_per_order IS NOT NULL) AS new_profit
+          FROM (SELECT DISTINCT cutoff FROM grid) g JOIN acts ON received_at < cutoff GROUP BY 1, 2),
+state AS (SELECT g.month, g.age,
+            coalesce(last_act, '') <> 'delete'
+              AND {_STATUS_GROUP.format(c='coalesce(new_status, order_status)')} = 'Complete or Expecting' AS live,
+            coalesce(new_profit, order_profit_per_order) AS profit
+          FROM grid g JOIN clean c ON c.month = g.month
+          LEFT JOIN known k ON k.cutoff = g.cutoff AND k.order_item_id = c.order_item_id),
+sums AS (SELECT CAST(month AS DATE) AS order_month, age AS age_months, count(*) FILTER (live) AS items,
+           CAST(coalesce(sum(profit) FILTER (live), 0) AS DECIMAL(38,2)) AS profit FROM state GROUP BY month, age)
+SELECT *, profit - lag(profit) OVER (PARTITION BY order_month ORDER BY age_months) AS change FROM sums
+"""

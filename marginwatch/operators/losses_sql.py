@@ -250,3 +250,17 @@ SELECT fr.customer_id, fr.first_loss_ts, CAST(fr.first_loss_profit AS DECIMAL(38
 FROM fr LEFT JOIN rec ON fr.customer_id = rec.customer_id
 LEFT JOIN r rr ON rr.customer_id = rec.customer_id AND rr.seq = rec.rseq
 """
+
+FIRST_LOSS_COMPARISON_SQL = f"""
+WITH history AS ({CUSTOMER_ORDER_HISTORY_SQL}),
+firsts AS (SELECT customer_id, min(order_seq) FILTER (is_loss) AS first_loss FROM history GROUP BY customer_id),
+kept AS (SELECT h.* FROM history h JOIN firsts f ON h.customer_id = f.customer_id
+         WHERE first_loss IS NULL OR order_seq <= first_loss),
+later AS (SELECT k.customer_id, k.order_seq, k.is_loss, count(h.order_seq) AS orders, sum(h.order_profit) AS profit
+          FROM kept k LEFT JOIN history h ON h.customer_id = k.customer_id AND h.order_seq > k.order_seq
+          GROUP BY 1, 2, 3)
+SELECT order_seq, is_loss, count(*) AS customers, count(*) FILTER (orders > 0) AS ordered_again,
+  CAST(sum(orders) AS BIGINT) AS later_orders, CAST(coalesce(sum(profit), 0) AS DECIMAL(38,2)) AS later_profit,
+  coalesce(sum(profit), 0)::DOUBLE / count(*) AS mean_later_profit
+FROM later GROUP BY order_seq, is_loss
+"""

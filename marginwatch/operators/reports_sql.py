@@ -235,3 +235,28 @@ SELECT customer_id, product_id, min(product_category) AS product_category,
   CAST(sum(order_profit_per_order) AS DECIMAL(38,2)) AS profit_in_loss_orders
 FROM x GROUP BY customer_id, product_id HAVING count(DISTINCT order_id) >= 2
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH {_LIVE},
+held AS (SELECT DISTINCT order_id, product_id FROM live WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS orders FROM held GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+  orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM held) / (a.orders::DOUBLE * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b
+"""
+
+CUSTOMER_PROFIT_CURVE_SQL = f"""
+WITH known AS (SELECT customer_id, customer_profit FROM ({CUSTOMER_PROFIT_SQL}) p
+               WHERE customer_id IS NOT NULL AND customer_profit IS NOT NULL),
+ranked AS (SELECT customer_profit, row_number() OVER best AS place,
+             sum(customer_profit) OVER (best ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS so_far
+           FROM known WINDOW best AS (ORDER BY customer_profit DESC, customer_id)),
+ranks AS (SELECT CAST(p AS INTEGER) AS percent, p * (SELECT count(*) FROM known) // 100 AS customers
+          FROM range(1, 101) r(p))
+SELECT percent, customers, CAST(coalesce(so_far, 0) AS DECIMAL(38,2)) AS cumulative_profit,
+  CAST(customer_profit AS DECIMAL(38,2)) AS last_profit,
+  coalesce(so_far, 0)::DOUBLE / nullif((SELECT sum(customer_profit) FROM known), 0)::DOUBLE AS profit_share
+FROM ranks LEFT JOIN ranked ON place = customers
+"""

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from marginwatch.sources.sinks import stage
 
 CHUNK_BYTES = 256 << 20
+CHUNK_COLUMNS = ["_chunk", "_pos"]  # a row's chunk and its position in the order
 
 
 def chunk_count(df: DataFrame) -> int:
@@ -73,7 +74,15 @@ def ordered_scan(
     whole row and a random number are appended to the sort so that even a group
     of identical rows is split across tasks.
     """
-    sums, lags = list(sums), list(lags)
+    stored = ordered_chunks(df, group_cols, order_by, partitions, spread_ties)
+    return scan_chunks(stored, group_cols, sums, lags).drop(*CHUNK_COLUMNS, "_tie")
+
+
+def ordered_chunks(
+    df: DataFrame, group_cols: list[str], order_by: list[Column], partitions: int | None = None, spread_ties: bool = True
+) -> DataFrame:
+    """The rows, stored in sorted chunks, with ``CHUNK_COLUMNS`` for
+    :func:`scan_chunks`. A chunk is one task's share of the sorted rows."""
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + list(order_by)
     prepared = df
     if spread_ties:
@@ -82,8 +91,16 @@ def ordered_scan(
     ranged = prepared.repartitionByRange(partitions or chunk_count(df), *sort_exprs).sortWithinPartitions(*sort_exprs)
     # Ascending within a chunk, and from chunk to chunk.
     ranged = ranged.withColumns({"_chunk": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()})
-    stored = stage(ranged, "ordered-scan")
+    return stage(ranged, "ordered-scan")
 
+
+def scan_chunks(stored: DataFrame, group_cols: list[str], sums: list[str] = (), lags: list[str] = ()) -> DataFrame:
+    """Adds the values of :func:`ordered_scan` to rows that are stored in chunks.
+
+    The chunk columns stay, so a second scan can build on the results of the
+    first without sorting or storing the rows again.
+    """
+    sums, lags = list(sums), list(lags)
     order = Window.partitionBy("_chunk", *group_cols).orderBy("_pos")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = stored.withColumns(
@@ -127,4 +144,4 @@ def ordered_scan(
     for c in lags:
         continues = (F.col("_seq") == 1) & F.col("_off_seq").isNotNull()
         results[f"prev_{c}"] = F.when(continues, F.col(f"_before.values.{c}")).otherwise(F.col(f"_prev_{c}"))
-    return joined.withColumns(results).select(*df.columns, *results)
+    return joined.withColumns(results).select(*stored.columns, *results)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginwatch.operators.cleaning import live_items
-from marginwatch.operators.sequence import ordered_scan
+from marginwatch.operators.sequence import CHUNK_COLUMNS, ordered_chunks, ordered_scan, scan_chunks
 from marginwatch.operators.skew import attach_by_key
 
 VISIT_GAP = "INTERVAL 30 MINUTES"
@@ -34,13 +34,17 @@ def page_type(path: F.Column) -> F.Column:
     )
 
 
+def log_path() -> F.Column:
+    """Path of the requested address, lower-cased and without query text."""
+    return F.lower(F.substring_index(F.col("url"), "?", 1))
+
+
 def clean_log(log: DataFrame) -> DataFrame:
     """Deduplicated requests with the lower-cased path (query text removed)
     and the page type."""
-    path = F.lower(F.substring_index(F.col("url"), "?", 1))
     return (
         dedupe_log(log)
-        .withColumn("path", path)
+        .withColumn("path", log_path())
         .withColumn("page_type", page_type(F.col("path")))
         .select("log_id", "event_ts", "received_ts", "ip", "path", "page_type", "http_status", "product_id")
     )
@@ -65,19 +69,21 @@ def product_views_hourly(log: DataFrame) -> DataFrame:
 def visit_numbered_requests(log: DataFrame) -> DataFrame:
     """Deduplicated requests with ``visit_no``, the number of the request's
     visit within its address: a new visit starts at an address's first
-    request and after every gap of more than thirty minutes."""
+    request and after every gap of more than thirty minutes. The requests are
+    sorted and stored once, for the gaps and for the count of visits."""
+    is_cart = (page_type(log_path()) == "cart") & (F.col("http_status") < 400)
     reqs = dedupe_log(log).select(
-        "ip", "event_ts", "log_id", "product_id", _is_view().cast("bigint").alias("_view")
+        "ip", "event_ts", "log_id", "product_id", _is_view().cast("bigint").alias("_view"), is_cart.alias("_cart")
     )
     order = [F.col("event_ts").asc_nulls_first(), F.col("log_id").asc()]
-    gaps = ordered_scan(reqs, ["ip"], order, lags=["event_ts"], spread_ties=False)
+    gaps = scan_chunks(ordered_chunks(reqs, ["ip"], order, spread_ties=False), ["ip"], lags=["event_ts"])
     starts = gaps.withColumn(
         "_start",
         (F.col("prev_event_ts").isNull()
          | (F.col("event_ts") > F.col("prev_event_ts") + F.expr(VISIT_GAP))).cast("bigint"),
     ).drop("seq", "prev_event_ts")
-    numbered = ordered_scan(starts, ["ip"], order, sums=["_start"], spread_ties=False)
-    return numbered.withColumnRenamed("run__start", "visit_no").drop("seq", "_start")
+    numbered = scan_chunks(starts, ["ip"], sums=["_start"])
+    return numbered.withColumnRenamed("run__start", "visit_no").drop("seq", "_start", *CHUNK_COLUMNS)
 
 
 def visit_sessions(log: DataFrame) -> DataFrame:
@@ -91,6 +97,24 @@ def visit_sessions(log: DataFrame) -> DataFrame:
     ).drop("visit_no")
 
 
+def cart_visits_by_product(log: DataFrame) -> DataFrame:
+    """Per product: the visits that view it, and those among them that open the
+    cart later than they first viewed the product.
+
+    A visit comes down to its last cart request and its first view of each
+    product, both found by partial aggregation, so a visit with a great many
+    requests is never gathered in one task.
+    """
+    requests = visit_numbered_requests(log)
+    visit = ["ip", "visit_no"]
+    views = requests.where("_view = 1").groupBy(*visit, "product_id").agg(F.min("event_ts").alias("first_view"))
+    carts = requests.where("_cart").groupBy(*visit).agg(F.max("event_ts").alias("last_cart"))
+    counts = views.join(carts, visit, "left").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("last_cart") > F.col("first_view")).alias("cart_visits")
+    )
+    return counts.withColumn("cart_share", F.col("cart_visits") / F.col("visits"))
+
+
 def approx_distinct_visitors_daily(log: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     return dedupe_log(log).groupBy(F.to_date("event_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),

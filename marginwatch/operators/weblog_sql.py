@@ -103,3 +103,18 @@ SELECT order_item_id, order_id, customer_id, product_id, order_ts, view_log_id,
   (epoch_us(order_ts) - epoch_us(view_ts)) / 60000000.0 AS minutes_before_order
 FROM m WHERE r = 1
 """
+
+CART_VISITS_BY_PRODUCT_SQL = f"""
+WITH log AS ({ACCESS_LOG_CLEAN_SQL}),
+gaps AS (SELECT *, lag(event_ts) OVER (PARTITION BY ip ORDER BY event_ts, log_id) AS prev FROM log),
+visits AS (SELECT *, sum(CASE WHEN prev IS NULL OR event_ts > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY ip ORDER BY event_ts, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit
+           FROM gaps),
+views AS (SELECT ip, visit, product_id, min(event_ts) AS first_view FROM visits
+          WHERE product_id IS NOT NULL AND http_status < 400 GROUP BY 1, 2, 3),
+judged AS (SELECT v.product_id, EXISTS (SELECT 1 FROM visits c WHERE c.ip = v.ip AND c.visit = v.visit
+             AND c.page_type = 'cart' AND c.http_status < 400 AND c.event_ts > v.first_view) AS carted FROM views v)
+SELECT product_id, count(*) AS visits, count(*) FILTER (carted) AS cart_visits,
+  count(*) FILTER (carted) / count(*) AS cart_share
+FROM judged GROUP BY product_id
+"""

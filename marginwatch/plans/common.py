@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginwatch.operators.cleaning import clean_items
 from marginwatch.operators.corrections import apply_corrections
+from marginwatch.operators.losses import ORDER_COLS
 from marginwatch.operators.rollup import order_rollup
 from marginwatch.session import checkpoint_root
 from marginwatch.sources.sinks import stage
@@ -68,9 +69,10 @@ def staged(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return stage(df, purpose)
 
 
-def staged_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The order rollup, staged (see :func:`staged`)."""
-    return staged(spark, rollup(spark, base_dir), "order-rollup")
+def staged_rollup(spark: SparkSession, base_dir: str, also: tuple[str, ...] = ()) -> DataFrame:
+    """The order rollup, staged (see :func:`staged`) with the columns that loss
+    analyses use and those named in ``also``."""
+    return staged(spark, rollup(spark, base_dir).select(*ORDER_COLS, *also), "order-rollup")
 
 
 def corrected(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def corrected_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def staged_corrected_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order rollup over corrected items, staged (see :func:`staged`)."""
-    return staged(spark, corrected_rollup(spark, base_dir), "corrected-order-rollup")
+    return staged(spark, corrected_rollup(spark, base_dir).select(*ORDER_COLS), "corrected-order-rollup")
 
 
 def corrections(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginwatch.operators import cleaning, corrections as corr, losses, quality, reports, rollup as rl, weblog
+from marginwatch.operators import baskets, cleaning, comparisons, corrections as corr, demand, losses, profiling, quality
+from marginwatch.operators import recovery, reports, restatement, rollup as rl, weblog
 from marginwatch.plans import common
-from marginwatch.sources.items import require_columns
+from marginwatch.sources.items import dataset_path, require_columns
 from marginwatch.sources.sinks import save_table
 
 CLEAN_COLUMNS_OUT = cleaning.CLEAN_COLUMNS
@@ -148,7 +149,7 @@ def loss_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loss_profile_all_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return losses.loss_profile_all_ranks(common.rollup(spark, base_dir))
+    return losses.loss_profile_all_ranks(common.staged_rollup(spark, base_dir))
 
 
 # --- reports ---------------------------------------------------------------
@@ -158,7 +159,7 @@ def market_profit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_loss_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    roll = common.staged_rollup(spark, base_dir)
+    roll = common.staged_rollup(spark, base_dir, also=("customer_segment",))
     return reports.segment_loss_profile(roll, losses.customer_loss_profile(roll))
 
 
@@ -332,7 +333,7 @@ def correction_impact_by_source(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def customer_churn_after_loss(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.customer_churn_after_loss(common.rollup(spark, base_dir))
+    return reports.customer_churn_after_loss(common.staged_rollup(spark, base_dir))
 
 
 def product_loss_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,3 +354,46 @@ def profit_recovery_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_loss_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.repeat_loss_products(common.cleaned(spark, base_dir))
+
+
+# --- what sells, what settles, what is missing ---------------------------------
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.products_bought_together(common.cleaned(spark, base_dir))
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.product_demand_forecast(common.cleaned(spark, base_dir))
+
+
+def customer_profit_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return comparisons.customer_profit_curve(losses.customer_profit(common.rollup(spark, base_dir)))
+
+
+def first_loss_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return comparisons.first_loss_comparison(common.rollup(spark, base_dir))
+
+
+def cart_visits_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weblog.cart_visits_by_product(common.access_log(spark, base_dir))
+
+
+def profit_restatement_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return restatement.profit_restatement_triangle(common.cleaned(spark, base_dir), common.corrections(spark, base_dir))
+
+
+def export_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every column of the export under the name it is stored with."""
+    return profiling.column_profile(spark.read.parquet(dataset_path(base_dir, "order_items")))
+
+
+def recover_unattributed_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the cleaned item table with its gaps filled; returns the items
+    that had gaps."""
+    stored = save_table(recovery.recovered_items(common.raw_items(spark, base_dir)),
+                        common.output_path(spark, base_dir, "recovered_items"), input_paths=common.input_paths(base_dir))
+    return recovery.recovery_report(stored)
+
+
+def export_profit_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recovery.export_profit_reconciliation(common.raw_items(spark, base_dir))

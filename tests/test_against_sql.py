@@ -73,6 +73,13 @@ PAIRS = [
     (jobs.error_pages_by_department, W.ERROR_PAGES_BY_DEPARTMENT_SQL),
     (jobs.top_requesting_ips, W.TOP_REQUESTING_IPS_SQL),
     (jobs.visit_to_order_attribution, W.VISIT_TO_ORDER_ATTRIBUTION_SQL),
+    (jobs.products_bought_together, R.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (jobs.customer_profit_curve, R.CUSTOMER_PROFIT_CURVE_SQL),
+    (jobs.first_loss_comparison, L.FIRST_LOSS_COMPARISON_SQL),
+    (jobs.profit_restatement_triangle, K.PROFIT_RESTATEMENT_TRIANGLE_SQL),
+    (jobs.recover_unattributed_items, C.RECOVER_UNATTRIBUTED_ITEMS_SQL),
+    (jobs.export_profit_reconciliation, C.EXPORT_PROFIT_RECONCILIATION_SQL),
+    (jobs.cart_visits_by_product, W.CART_VISITS_BY_PRODUCT_SQL),
 ]
 
 
