@@ -39,14 +39,15 @@ def save_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{target}/{version}")
     write_marker(df.sparkSession, f"{target}/{CURRENT}", version)
-    return df.sparkSession.read.parquet(f"{target}/{version}")
+    # The schema is known, also for a partitioned table without any row.
+    return df.sparkSession.read.schema(df.schema).parquet(f"{target}/{version}")
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+def stage(df: DataFrame, purpose: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` in a fresh folder under the shared checkpoint folder and
     read it back; the folder goes when the application ends."""
     path = new_work_dir(df.sparkSession, purpose)
-    stored = save_table(df, path)
+    stored = save_table(df, path, partition_by)
     delete_at_exit(df.sparkSession, path)
     return stored
 
