@@ -3,14 +3,17 @@
 Phrases are counted by dynamic itemset counting. The documents are dealt into
 shards, which are scanned in turn. Words count from the first scan on. A longer
 phrase starts to count as soon as the two phrases within it that lack its last and
-its first word are frequent so far, and goes on until it has seen every shard
-once. So short and long phrases are counted side by side, and most rare phrases
-never.
-
-What is frequent so far is passed to the scans as one byte for each of ``PLACES``
-places: the scan from which on a phrase with that hash counts as frequent.
-Phrases that share a place add up, so no frequent phrase is missed; a few rare
-ones are counted in vain. Counts themselves are kept by the phrase's text.
+its first word are frequent, and goes on until it has seen every shard once. So
+short and long phrases are counted side by side, and most rare phrases never.
+
+A phrase counts as frequent once one shard holds its share of the threshold. What
+reaches the threshold in total does so in one shard at least, so nothing is missed.
+The scans learn it from one byte for each of ``PLACES`` places: the scan from which
+on a phrase with that hash is frequent. Phrases that share a place are counted in
+vain at worst.
+
+While they are counted, phrases are 64-bit hashes. Those that reach the threshold
+get their text from one more scan.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from marginwatch.sources.sinks import stage
 
 LONGEST = 4
 SHARDS = 3
-PLACES = 1 << 22
+PLACES = 1 << 22  # a power of two
 NEVER = 255
 CHUNK_CHARS = 1 << 22  # counted together before rows are passed on
 UNKNOWN = "und"
@@ -52,92 +55,122 @@ def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(taken)])
 
 
-def count_phrases(texts: list[str], seed: int, since: np.ndarray, scan: int):
-    """Yields (length, phrases, their places, counts) of the phrases that count in
-    this scan, one length at a time. ``seed`` keeps the languages apart."""
-    data = _LOWER[np.frombuffer("\n".join([*texts, ""]).encode("utf-8", "surrogatepass"), np.uint8)]
-    gap = _GAPS[data]
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], gap)).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return
-    piece = np.cumsum(_ENDS[data])[starts]  # words of one piece have one number
-    words = mix(segment_hashes(_BYTE_HASH[data], starts, ends) + np.uint64(seed))
-    hashes, frequent = words, np.zeros(len(words), np.int16)
-    for length in range(1, LONGEST + 1):
-        if length > 1:
-            n = len(words) - length + 1
+class Phrases:
+    """All phrases of some texts in one language, by length."""
+
+    def __init__(self, lang: str, texts: list[str]):
+        self.data = _LOWER[np.frombuffer("\n".join([*texts, ""]).encode("utf-8", "surrogatepass"), np.uint8)]
+        gap = _GAPS[self.data]
+        edges = np.flatnonzero(np.diff(np.concatenate(([True], gap)).astype(np.int8)))
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.piece = np.cumsum(_ENDS[self.data], dtype=np.int32)[self.starts]  # words of one piece have one number
+        seed = int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())  # keeps languages apart
+        self.words = mix(segment_hashes(_BYTE_HASH[self.data], self.starts, self.ends) + np.uint64(seed))
+
+    def __iter__(self):
+        """Yields (length, hashes, whether each stays within a piece)."""
+        hashes = self.words
+        for length in range(1, LONGEST + 1):
+            n = len(self.words) - length + 1
             if n <= 0:
                 return
-            hashes = mix(hashes[:n] * STEP + words[length - 1 :])
-            frequent = np.maximum(frequent[:n], frequent[1 : n + 1])
-            frequent[piece[:n] != piece[length - 1 :]] = NEVER
-        # Before scan - SHARDS the phrase already counted when this shard was scanned.
-        active = np.flatnonzero((frequent <= scan) & (frequent > scan - SHARDS))
-        if len(active):
-            found, first, count = np.unique(hashes[active], return_index=True, return_counts=True)
-            at = active[first]
-            parts = [cut_out(data, starts[at + i], ends[at + i]) for i in range(length)]
-            phrases = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
-            yield length, phrases, (found % np.uint64(len(since))).astype(np.int32), count
-        # A longer phrase starts once both phrases in it are frequent themselves.
-        frequent = np.maximum(frequent, since[(hashes % np.uint64(len(since))).astype(np.int64)])
+            if length > 1:
+                hashes = mix(hashes[:n] * STEP + self.words[length - 1 :])
+            yield length, hashes, self.piece[:n] == self.piece[length - 1 :]
+
+    def text(self, at: np.ndarray, length: int) -> pa.Array:
+        """Phrases that start at the given words, with single spaces."""
+        parts = [cut_out(self.data, self.starts[at + i], self.ends[at + i]) for i in range(length)]
+        return pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
+
+
+def by_language(batches):
+    """(language, phrases) for runs of texts in one language."""
+    for batch in batches:
+        languages = batch.column(0).dictionary_encode()
+        texts = np.array(batch.column(1).to_pylist(), object)
+        for number, lang in enumerate(languages.dictionary.to_pylist()):
+            for run in steps(texts[languages.indices.to_numpy() == number].tolist(), CHUNK_CHARS):
+                yield lang, Phrases(lang, run)
+
+
+def places(hashes: np.ndarray, shift: int = 0) -> np.ndarray:
+    return (hashes >> np.uint64(shift)).astype(np.int64) & (PLACES - 1)
 
 
 def scan_shard(shard: DataFrame, since: np.ndarray, scan: int) -> DataFrame:
-    """lang, words (their number), phrase, place and f of what counts in a scan."""
+    """words (their number), phrase (its hash) and f of what counts in a scan."""
 
     def count(batches):
-        for batch in batches:
-            languages = batch.column(0).dictionary_encode()
-            texts = np.array(batch.column(1).to_pylist(), object)
-            for number, lang in enumerate(languages.dictionary.to_pylist()):
-                seed = int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest())
-                for run in steps(texts[languages.indices.to_numpy() == number].tolist(), CHUNK_CHARS):
-                    for words, phrases, places, counts in count_phrases(run, seed, since, scan):
-                        n = len(phrases)
-                        columns = [pa.array([lang] * n), pa.array(np.full(n, words, np.int32)), phrases, pa.array(places), pa.array(counts)]
-                        yield pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "place", "f"])
-
-    counted = shard.select("lang", "text").mapInArrow(count, "lang string, words int, phrase string, place int, f long")
-    return counted.groupBy("lang", "words", "phrase", "place").agg(F.sum("f").alias("f"))
-
-
-def frequent_places(counted: DataFrame, least: int) -> np.ndarray:
-    """Whether the phrases of each place add up to ``least`` so far.
-
-    Only phrases that can grow matter. The answer is a set of bitmaps, whose total
-    size is fixed.
+        for _, found in by_language(batches):
+            frequent = np.zeros(len(found.words) + 1, np.uint8)
+            for length, hashes, whole in found:
+                # The scan from which on a phrase counts: when both phrases in it were frequent.
+                start = np.where(whole, np.maximum(frequent[:-1], frequent[1:]), NEVER).astype(np.int16) if length > 1 else frequent[:-1].astype(np.int16)
+                # One that counted when this shard was scanned last has seen it.
+                phrases, f = np.unique(hashes[(start <= scan) & (start > scan - SHARDS)], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(f), length, np.int32)), pa.array(phrases.view(np.int64)), pa.array(f)], ["words", "phrase", "f"]
+                )
+                frequent = np.maximum(start, since[places(hashes)]).astype(np.uint8)
+
+    counted = shard.select("lang", "text").mapInArrow(count, "words int, phrase long, f long")
+    return counted.groupBy("words", "phrase").agg(F.sum("f").alias("f"))
+
+
+def places_of(phrases: DataFrame, shift: int = 0) -> np.ndarray:
+    """Whether each place belongs to one of the phrases.
+
+    The answer comes to the driver as bitmaps, whose total size is fixed.
     """
-    sums = counted.where(F.col("words") < LONGEST).groupBy("place").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-    place = F.col("place").cast("long") + 1  # bitmaps number their bits from 1
-    maps = sums.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    place = F.shiftrightunsigned("phrase", shift).bitwiseAND(PLACES - 1) + 1  # bitmaps number their bits from 1
+    maps = phrases.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
     found = np.zeros(PLACES, bool)
     for bucket, bits in maps.collect():
         flags = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
-        found[(bucket - 1) * len(flags) : bucket * len(flags)] = flags
+        found[(bucket - 1) * len(flags) : bucket * len(flags)] = flags[: PLACES]
     return found
 
 
-def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
-    """lang, words, phrase and f of all words, and of every longer phrase that
-    occurs ``least`` times or more (and some that don't).
+def frequent_phrases(rows: DataFrame, least: int) -> DataFrame:
+    """words, phrase and f of every phrase that occurs ``least`` times or more.
 
-    A phrase has several rows, whose ``f`` add up.
+    ``rows`` has lang, text and shard.
     """
-    rows = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
-    rows = stage(rows.withColumn("shard", F.spark_partition_id() % SHARDS), "shards", partition_by=["shard"])
     since = np.full(PLACES, NEVER, np.uint8)
     tables: list[DataFrame] = []
     news = 0
+    share = -(-least // SHARDS)
     while len(tables) - news < SHARDS:  # until nothing has become frequent for a whole cycle
         scan = len(tables)
-        tables.append(stage(scan_shard(rows.where(F.col("shard") == scan % SHARDS), since, scan), "phrase-counts"))
-        found = frequent_places(reduce(DataFrame.union, tables), least) & (since == NEVER)
+        table = stage(scan_shard(rows.where(F.col("shard") == scan % SHARDS), since, scan), "phrase-counts")
+        tables.append(table)
+        found = places_of(table.where((F.col("f") >= share) & (F.col("words") < LONGEST))) & (since == NEVER)
         if found.any():
             news = len(tables)
             since[found] = news
-    return reduce(DataFrame.union, tables)
+    every = reduce(DataFrame.union, tables)
+    likely = stage(every.where(F.col("f") >= share).select("phrase").distinct(), "likely-phrases")
+    return every.join(likely, "phrase", "left_semi").groupBy("words", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+
+
+def named_phrases(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """lang, phrase (the hash) and text of the frequent phrases and a few more, and
+    n, the number of words, of every language (in rows without a phrase)."""
+    low, high = places_of(frequent), places_of(frequent, 32)
+
+    def name(batches):
+        for lang, found in by_language(batches):
+            parts = [(pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.array([len(found.words)]))]
+            for length, hashes, whole in found:
+                at = np.flatnonzero(whole & low[places(hashes)] & high[places(hashes, 32)])
+                phrases, first = np.unique(hashes[at], return_index=True)
+                parts.append((pa.array(phrases.view(np.int64)), found.text(at[first], length), pa.nulls(len(first), pa.int64())))
+            for phrase, text, n in parts:
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), phrase, text, n], ["lang", "phrase", "text", "n"])
+
+    named = rows.select("lang", "text").mapInArrow(name, "lang string, phrase long, text string, n long")
+    return named.groupBy("lang", "phrase").agg(F.any_value("text").alias("text"), F.sum("n").alias("n"))
 
 
 def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top: int = 2000) -> DataFrame:
@@ -151,9 +184,12 @@ def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top:
     ``documents`` has text and lang; other columns are not read. Null texts have no
     phrases, a null language is ``und``, and repeated rows count each.
     """
-    counts = phrase_counts(documents, least)
-    total = counts.where("words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
-    frequent = counts.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    rows = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
+    rows = stage(rows.withColumn("shard", F.spark_partition_id() % SHARDS), "shards", partition_by=["shard"])
+    counted = stage(frequent_phrases(rows, least), "phrase-totals")
+    named = stage(named_phrases(rows, counted), "phrase-texts")
+    total = named.where("phrase is null").select("lang", "n")
+    frequent = counted.join(named, "phrase").select("lang", "words", F.col("text").alias("phrase"), "f")
     frequent = stage(frequent, "frequent-phrases")
     longer = frequent.where("words > 1").withColumnRenamed("f", "a").withColumn("part", F.split("phrase", " "))
 
