@@ -35,13 +35,13 @@ CHUNK_BYTES = 256 << 20
 CHUNK_COLUMNS = ["_chunk", "_pos"]  # a row's chunk and its position in the order
 
 
-def chunk_count(df: DataFrame) -> int:
-    """Chunks for a scan: one per 256 MB of the tables that ``df`` reads, and at
-    least as many as the session's shuffle partitions."""
+def chunk_count(df: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> int:
+    """Chunks for a scan: one per ``chunk_bytes`` of the tables that ``df`` reads, and
+    at least as many as the session's shuffle partitions."""
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     known = sum(size for size in sizes if size < 1 << 60)  # larger ones mean "unknown"
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-known // CHUNK_BYTES))
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-known // chunk_bytes))
 
 
 def _all_equal(left: list[Column], right: list[Column]) -> Column:
