@@ -156,6 +156,23 @@ def cells(members: DataFrame, *group: str) -> DataFrame:
     )
 
 
+def outsider_cells(members: DataFrame) -> DataFrame:
+    """doc_id and cell, for every cell in which a member (node) is compared.
+
+    Every member of a group (band, level) meets every one that is ``outside``. Both
+    are dealt into blocks of about ``CELL``, and a block of either kind makes a cell.
+    Where few are outside, the cells grow in proportion to the group.
+    """
+    blocks = lambda count: F.ceil(count / CELL).cast("int")
+    sizes = members.groupBy("band", "level").agg(blocks(F.count("*")).alias("blocks"), blocks(F.count_if("outside")).alias("outer"), F.count("*").alias("n"))
+    placed = members.join(sizes.where("n > 1 and outer > 0"), ["band", "level"])
+    i, j = (F.pmod(F.xxhash64("node"), n).cast("int") for n in ("outer", "blocks"))
+    with_all = F.transform(F.sequence(F.lit(0), F.col("outer") - 1), lambda x: F.struct("band", "level", x.alias("i"), j.alias("j")))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.col("outside") & (x != j))
+    meets = F.concat(with_all, F.transform(others, lambda x: F.struct("band", "level", i.alias("i"), x.alias("j"))))
+    return placed.select(F.col("node").alias("doc_id"), F.explode(meets).alias("cell"))
+
+
 def size_classes(size: Column, similarity: float) -> Column:
     """The two classes of a set's size. Sets that reach ``similarity`` differ in
     size by that factor at most, and so have a class in common."""
@@ -172,7 +189,8 @@ def band_groups(classes: DataFrame, similarity: float) -> DataFrame:
     members = classes.select(F.col("doc_id").alias("b"), "n_shingles", F.explode("bands").alias("band")).repartition("band")
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = members.join(shared, "band").select("b", "band", F.explode(size_classes(F.col("n_shingles"), similarity)).alias("level"))
-    leaders = members.groupBy("band", "level").agg(F.min(F.struct(F.xxhash64("b", "band") % 16, F.xxhash64("b"), "b")).alias("first"))
+    # The same few texts lead most groups that they are in, so most members meet few leaders.
+    leaders = members.groupBy("band", "level").agg(F.min(F.struct(F.xxhash64("b"), "b")).alias("first"))
     return members.join(leaders.select("band", "level", F.col("first.b").alias("a")), ["band", "level"]).where("a != b")
 
 
@@ -203,15 +221,14 @@ def candidate_links(spark: SparkSession, classes: DataFrame, similarity: float)
     Each member of a band group is tested against the group's leader. What
     resembles a member near the leader also resembles the leader, less by
     ``NEAR`` at most (Jaccard distances obey the triangle inequality), so links
-    to leaders are looser by that much and near members need no other test.
-    Where some member has no link to the leader, all that are not near it are
-    compared with each other.
+    to leaders are looser by that much and near members need no other test. Two
+    members that both link to the leader are joined up by it. What remains are
+    the outsiders, which have no link to the leader: they are compared with all
+    members that are not near it.
     """
     groups = staged(spark, band_groups(classes, similarity), "band-groups")
     tests = staged(spark, leader_tests(classes, groups.select("a", "b").distinct(), similarity), "leader-tests")
-    rest = groups.join(tests.where("not near"), ["a", "b"])
-    open_groups = rest.groupBy("band", "level").agg(F.count("*").alias("n"), F.bool_and("linked").alias("done")).where("n > 1 and not done")
-    rest = rest.join(open_groups.select("band", "level"), ["band", "level"]).select(F.col("b").alias("node"), "band", "level")
+    rest = groups.join(tests.where("not near"), ["a", "b"]).select("band", "level", F.col("b").alias("node"), (~F.col("linked")).alias("outside"))
     rest = staged(spark, rest, "open-groups")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -224,7 +241,7 @@ def candidate_links(spark: SparkSession, classes: DataFrame, similarity: float)
         return pa.table({"a": ids[other], "b": ids[group[other]]})
 
     sketches = classes.select("doc_id", "registers", "n_shingles")
-    found = cells(rest, "band", "level").join(sketches, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
+    found = outsider_cells(rest).join(sketches, "doc_id").groupBy("cell").applyInArrow(compare, "a long, b long")
     return tests.where("linked").select("a", "b").union(found)
 
 
