@@ -3,11 +3,14 @@
 Each source gets a target number of words. A document is taken as many whole
 times as its source's target covers for sure; for the rest, documents are
 ranked by random odds divided by the odds of their inclusion, and are taken in
-that order wherever they still fit the target.
+that order wherever they still fit the target. Within a source the odds are in
+proportion to a document's size, so that it is the words that are drawn evenly.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from marginwatch.plans.common import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
-BINS = 4096  # of the order, per source; only the bin of the cut is sorted
+BINS = 1024  # of the order, for each factor e of the rank; only the bin of the cut is sorted
 SALTS = 32  # tasks that share a source in joins with facts about sources
 
 
@@ -91,8 +94,8 @@ def mix_sources(
     place in the order. Documents without words fill no target; they are taken
     like others of their rank.
 
-    The running total of a source is found in two steps, over ``BINS`` parts of
-    the order and then within the one part where the target is met, so a source
+    The running total of a source is found in two steps, over bins of the order
+    and then within the one part where the target is met, so a source
     with most of the rows is never sorted as a whole. A document that does not
     fit is set aside and the total goes on over those after it, until none fits.
     """
@@ -107,24 +110,26 @@ def mix_sources(
     docs = sizes.select("doc_id", "source", "size", key.alias("key"), salt.alias("salt"), u.alias("u"))
     facts = targets.select(key.alias("key"), "source_size", "target", "whole", "chance", "rest")
     docs = docs.join(salted(facts), ["key", "salt"])
-    odds = F.col("chance") / (1 - F.col("chance"))
+    # What the odds of all documents of a source have in common does not change their order.
+    odds = F.col("chance") / (1 - F.col("chance")) * F.greatest("size", F.lit(1))
     docs = docs.withColumn("rank", F.when(F.col("chance") > 0, F.col("u") / (1 - F.col("u")) / odds))
-    # The random part alone spreads evenly over the bins and keeps the order.
-    docs = docs.withColumn("bin", F.floor(F.col("u") * BINS))
+    spark = sizes.sparkSession
+    docs = staged(spark, docs.withColumn("bin", F.floor(F.ln("rank") * BINS)), "mix-ranks")
 
     ranked = docs.where("chance > 0")
     cut = cut_bins(ranked.groupBy("key", "bin").agg(F.sum("size").alias("words"), F.first("rest").alias("room")))
+    cut = staged(spark, cut, "mix-cuts")
     docs = docs.join(salted(cut), ["key", "salt"], "left")
-    extra, later = take_and_go_on(docs.where("chance > 0"), cut)
-    spark = sizes.sparkSession
+    taken, later = take_and_go_on(docs.where("chance > 0"), cut)
+    extra = [staged(spark, taken, "mix-taken")]
     while not (later := staged(spark, later, "mix-later")).isEmpty():
         next_cut = cut_bins(later.groupBy("key", "bin").agg(F.sum("size").alias("words"), F.first("room").alias("room")))
         next_cut = staged(spark, next_cut, "mix-cuts")
         placed = later.drop("room").join(salted(next_cut), ["key", "salt"], "left")
         taken, later = take_and_go_on(placed, next_cut)
         whole = placed.where("cut is null or bin < cut").select("key", "doc_id")
-        extra = extra.union(taken).union(whole)
-    extra = extra.distinct().withColumn("extra", F.lit(1))
+        extra.append(staged(spark, taken.union(whole), "mix-taken"))
+    extra = reduce(DataFrame.union, extra).distinct().withColumn("extra", F.lit(1))
     chosen = docs.join(extra, ["key", "doc_id"], "left")
     more = F.when((F.col("chance") > 0) & (F.col("cut").isNull() | (F.col("bin") < F.col("cut"))), 1)
     copies = F.col("whole") + F.coalesce(more, "extra", F.lit(0))

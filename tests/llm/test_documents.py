@@ -206,6 +206,15 @@ def test_mix_meets_the_targets(spark):
         assert abs(taken[s] - targets[s]) <= 200
 
 
+def test_long_documents_have_the_higher_odds(spark):
+    """The odds of being taken are in proportion to a document's size."""
+    rows = [(i, "a", 10 * 4 ** (i % 3)) for i in range(6000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), share=0.5).collect()
+    share = [sum(r.copies for r in got if r.size == size) / 2000 for size in (10, 40, 160)]
+    odds = [p / (1 - p) for p in share]
+    assert odds[1] / odds[0] == pytest.approx(4, rel=0.25) and odds[2] / odds[1] == pytest.approx(4, rel=0.25)
+
+
 def test_mix_goes_on_past_documents_that_do_not_fit(spark):
     rows = [(100 * k + i, f"s{k}", 400 if i == 0 else 5 + i % 3) for k in range(12) for i in range(100)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), share=0.6, weights=(1.0,)).collect()
@@ -242,9 +251,8 @@ def test_stages_keep_rows_without_an_id(spark):
 def test_packed_pieces_hold_every_token_once(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choice(["one", "Zwölf", "x1", "它们", "don't", "\n\n", "  "]) for _ in range(rng.randrange(900))) for _ in range(40)]
-    texts += [None, "", "😀" * 10, "a" * 200_000, " " * 50_000, "<|endoftext|>", texts[0]]
+    texts += [None, "", "😀" * 10, "a" * 200_000, " " * 50_000, "<|endoftext|>", "a<|endoftext|>b <|endoftext|> <|endoftext", texts[0]]
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir()}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs_of(spark, texts), tokenizer_dir()).collect():
         pieces[r.doc_id].append(r)
