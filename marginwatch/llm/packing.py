@@ -10,9 +10,10 @@ powers of two, so nothing is padded.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginwatch.llm.characters import CLASSES, classes
+from marginwatch.operators.sequence import chunk_count
 from marginwatch.llm.tables import read_table, steps, tokenizer_dir
 
 LENGTH = 2048
@@ -30,14 +32,20 @@ AXES, BITS = 4, 15
 # How the tokenizer splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+TASK_BYTES = 64 << 20  # of the stored documents that one task packs
+
 
 @lru_cache(maxsize=1)
 def encoder(folder: str) -> tiktoken.Encoding:
     """The byte-level tokenizer of 50,257 ids, in its rank form, which gives the
-    same ids as its JSON form several times faster."""
+    same ids as its JSON form several times faster. Special tokens, which only the
+    JSON form lists, have their own ids wherever a text spells them out."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"] if token["special"]}
+    ranks = {token: rank for token, rank in ranks.items() if rank not in special.values()}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -109,7 +117,7 @@ def pack_documents(documents: DataFrame, folder: str) -> DataFrame:
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches):
-        encode = encoder(folder).encode_ordinary
+        encode = partial(encoder(folder).encode, allowed_special="all")
         sequence = TaskContext.get().partitionId() << 32
         out: list[tuple] = []
 
@@ -153,7 +161,7 @@ def pack_documents(documents: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*out)], names)
 
     placed = rows.mapInArrow(place, rows.select("*").schema.add("key", "long"))
-    sorted_rows = placed.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").select("doc_id", "text")
+    sorted_rows = placed.repartitionByRange(chunk_count(documents, TASK_BYTES), "key", "doc_id").sortWithinPartitions("key", "doc_id").select("doc_id", "text")
     return sorted_rows.mapInArrow(pack, ", ".join(f"{name} long" for name in names))
 
 

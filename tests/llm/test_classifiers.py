@@ -24,9 +24,10 @@ def test_languages_are_told_apart_on_unseen_text():
     rng = random.Random(1)
     texts = [sentence(w, rng) for w in (ENGLISH, SPANISH) for _ in range(40)]
     model = language_id.train(texts, ["en"] * 40 + ["es"] * 40)
-    names, scores = language_id.predict(model, [sentence(ENGLISH, rng), sentence(SPANISH, rng) * 200, None, "", "12 !?"])
-    assert names == ["en", "es", "und", "und", "und"]
-    assert all(0 <= s <= 1 for s in scores) and scores[2:] == [0, 0, 0]
+    flag = "\U0001f3f4\U000e0067\U000e0062\U000e0065\U000e006e\U000e0067\U000e007f"  # of England: a sign and tags, no letter
+    names, scores = language_id.predict(model, [sentence(ENGLISH, rng), sentence(SPANISH, rng) * 200, None, "", "12 !?", flag])
+    assert names == ["en", "es", "und", "und", "und", "und"]
+    assert all(0 <= s <= 1 for s in scores) and scores[2:] == [0, 0, 0, 0]
 
 
 def test_language_stage_drops_only_texts_without_letters(spark):
