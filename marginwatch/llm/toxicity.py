@@ -32,6 +32,7 @@ GAPS = [(0, 0, 0), (0, 0, 1), (0, 1, 0), (1, 0, 0), (1, 1, 1)]
 # Letters beyond a to z share four classes here, so that every subsequence has
 # a weight of its own in a table that stays in the processor's cache.
 SIGNS = 32
+RATIO = 50  # of a suspect word's shares in toxic and in clean texts
 SUBSEQUENCES = SIGNS**4
 
 
@@ -57,7 +58,8 @@ def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Character classes, word starts, and the first word of each text.
 
     A space between two single signs is read as an inserted sign, which joins
-    spaced-out letters into one word. It never joins two texts.
+    spaced-out letters into one word. It never joins two texts. Signs between the
+    letters of a word are left out, and a repeated letter counts once.
     """
     c, starts = classes(texts)
     space = np.concatenate((c == SPACE, [True, True]))
@@ -66,6 +68,15 @@ def word_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lone[2:] = space[2:-2] & space[:-4] & space[4:] & ~space[1:-3] & ~space[3:-1]
     lone[starts] = False
     c = np.where(lone, OTHER, c)
+    at = np.arange(len(c))
+    before = np.maximum.accumulate(np.where(c != OTHER, at, 0))
+    after = np.minimum.accumulate(np.where(c != OTHER, at, len(c))[::-1])[::-1]
+    inserted = (c == OTHER) & (c[before] != SPACE) & (np.append(c, SPACE)[after] != SPACE)
+    kept = c[~inserted]
+    once = np.append(True, kept[1:] != kept[:-1]) | (kept == SPACE) | (kept == OTHER)
+    place = np.cumsum(~inserted) - 1
+    starts = (np.cumsum(once) - 1)[place[starts]]
+    c = kept[once]
     words = np.flatnonzero(c == SPACE)
     return c, words, np.searchsorted(words, starts)
 
@@ -98,7 +109,7 @@ class Landmarks:
     """Landmark words as columns of a matrix over the subsequences they hold."""
 
     def __init__(self, words: list[str]):
-        c, starts = classes(words)
+        c, starts, _ = word_codes(words)
         word = np.repeat(np.arange(len(words)), np.diff(np.append(starts, len(c))))
         found = [(code[w > 0], word[w > 0], w[w > 0]) for code, w in subsequences(c, starts)]
         codes, column, weight = map(np.concatenate, zip(*found))
@@ -113,7 +124,7 @@ class Landmarks:
         """Kernel of each word with each landmark."""
         out = []
         for i in range(0, len(words), step):
-            c, starts = classes(words[i : i + step])
+            c, starts, _ = word_codes(words[i : i + step])
             total = sum(
                 np.add.reduceat(self.matrix[self.place[code]] * weight[:, None], starts, axis=0)
                 for code, weight in subsequences(c, starts)
@@ -147,18 +158,20 @@ def fit_margin(z: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 0.
 
 
 def highest_words(weights: np.ndarray, offset: float, texts: list[str]) -> np.ndarray:
-    """Evidence in each text: the mean of its two highest word scores.
+    """Evidence in each text: the mean of its two highest word scores, the second
+    of them at least 0.
 
-    One odd word in a long clean text then weighs less than repeated insults.
+    So one sure insult is enough, while a merely odd word needs another one.
     """
     c, words, first = word_codes(texts)
-    scores = word_scores(c, words, weights)
+    scores = word_scores(c, words, weights) + offset
     top = np.maximum.reduceat(scores, first)
     each = np.diff(np.append(first, len(words)))
     at = np.flatnonzero(scores == np.repeat(top, each))
     text = np.searchsorted(first, at, side="right")
-    scores[at[np.unique(text, return_index=True)[1]]] = -1.0
-    return (top + np.maximum.reduceat(scores, first)) / 2 + offset
+    scores[at[np.unique(text, return_index=True)[1]]] = 0.0
+    second = np.maximum.reduceat(scores, first)
+    return np.where(top > 0, (top + np.maximum(second, 0)) / 2, top)
 
 
 def settings_of(words: set[str], texts: list[str]) -> Counter:
@@ -174,22 +187,35 @@ def settings_of(words: set[str], texts: list[str]) -> Counter:
     return Counter(word for _, word in found)
 
 
+def with_inserted_letters(words: list[str]) -> list[str]:
+    """Copies of the words with one more letter at every inner place from the third on."""
+    letters = "xeqanzrvstk"
+    return [w[:i] + letters[(i + len(w)) % len(letters)] + w[i:] for w in words for i in range(2, len(w))]
+
+
 def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int = 6) -> ToxicityModel | None:
     """Fit the machine on labelled texts; None unless both labels occur."""
     bad, clean = Counter(), Counter()
     for text, y in zip(texts, toxic):
         (bad if y else clean).update(set(text.lower().split()))
-    suspects = sorted((w for w in bad if w not in clean), key=lambda w: (-bad[w], w))
+    # A word is suspect if toxic texts hold it far more often; a few clean ones may quote it.
+    total = sum(map(bool, toxic))
+    rare = lambda w: RATIO * clean[w] * total <= bad[w] * (len(toxic) - total)
+    suspects = sorted((w for w in bad if rare(w)), key=lambda w: (-bad[w], w))
+    for word in suspects:
+        del clean[word]
     if not suspects or not clean:
         return None
-    floor = max(2, round(0.01 * sum(map(bool, toxic))))
+    floor = max(2, round(0.01 * total))
     seeds = [w for w in suspects if bad[w] >= floor]
     settings = settings_of(set(seeds), [text for text, y in zip(texts, toxic) if y])
     seeds = [w for w in seeds if settings[w] >= floor] or suspects[:20]
+    # Only what turns up beside anything is sure enough to be learned with a letter too many.
+    altered = with_inserted_letters([w for w in seeds if settings[w] >= 0.2 * max(settings.values())])
     ranked = sorted(clean, key=lambda w: (-clean[w], w))
     shuffled = [ranked[i] for i in np.random.default_rng(1).permutation(len(ranked))]
-    clean_codes, clean_starts = classes(ranked)
-    suspect_codes, suspect_starts = classes(suspects)
+    clean_codes, clean_starts, _ = word_codes(ranked)
+    suspect_codes, suspect_starts, _ = word_codes(suspects)
     positives, hard = seeds, ranked[:landmarks]
     marks = z = None
     for _ in range(rounds):
@@ -200,8 +226,8 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int
         values, vectors = np.linalg.eigh((gram + gram.T) / 2)
         good = values > 1e-4 * values.max()
         root = vectors[:, good] / np.sqrt(values[good])
-        z = marks.kernel(positives + negatives) @ root
-        y = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
+        z = marks.kernel(positives + altered + negatives) @ root
+        y = np.repeat([1.0, -1.0], [len(positives) + len(altered), len(negatives)])
         w = fit_margin(z, y, np.where(y > 0, 10.0, 2.0))
         weights, offset = marks.fold(root @ w[:-1]), float(w[-1])
         # Clean words that score high become landmarks and examples of the

@@ -73,6 +73,30 @@ def test_insults_are_found_in_unseen_and_altered_form(toxicity_model):
     assert max(low) < 0.5 < min(high)
 
 
+def test_one_insult_is_enough_however_it_is_written(toxicity_model):
+    rng = random.Random(9)
+    half = lambda word: len(word) // 2
+    ways = {
+        "plain": lambda w: w,
+        "inserted sign": lambda w: f"{w[:half(w)]}*{w[half(w):]}",
+        "doubled letter": lambda w: w[: half(w)] + w[half(w) - 1 :],
+        "spaced out": " ".join,
+    }
+    for name, way in ways.items():
+        texts = [f"{sentence(ENGLISH, rng)} {way(INSULTS[i % 3])} {sentence(ENGLISH, rng)}" for i in range(30)]
+        found = toxicity.score_texts(toxicity_model, texts + [way(word) for word in INSULTS])
+        assert min(found) >= 0.7, name
+    assert max(toxicity.score_texts(toxicity_model, [sentence(ENGLISH, rng, 300) for _ in range(50)])) < 0.7
+
+
+def test_quoted_insults_are_learned_all_the_same():
+    rng = random.Random(12)
+    texts = [sentence(ENGLISH, rng, 40) for _ in range(300)]
+    toxic = [f"{sentence(ENGLISH, rng)} {INSULTS[i % 3]} {sentence(ENGLISH, rng)}" for i in range(90)]
+    model = toxicity.train(texts + [f"he said {INSULTS[0]} once"] + toxic, [0] * 301 + [1] * 90)
+    assert toxicity.score_texts(model, [f"{texts[0]} {INSULTS[0]}"])[0] >= 0.7
+
+
 def test_words_of_a_copied_toxic_text_are_not_learned():
     rng = random.Random(6)
     copied = "zumbral quefta orlinde vashti"  # made-up words that only the copied text holds
