@@ -35,7 +35,7 @@ LONGEST = 4
 SHARDS = 3
 PLACES = 1 << 22  # a power of two
 NEVER = 255
-CHUNK_CHARS = 1 << 22  # counted together before rows are passed on
+CHUNK_CHARS = 1 << 20  # counted together before rows are passed on; takes about 80 bytes each
 UNKNOWN = "und"
 
 _BYTE_HASH = np.random.default_rng(20250211).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
