@@ -66,14 +66,15 @@ def product_views_hourly(log: DataFrame) -> DataFrame:
     )
 
 
-def visit_numbered_requests(log: DataFrame) -> DataFrame:
+def visit_numbered_requests(log: DataFrame, **also: F.Column) -> DataFrame:
     """Deduplicated requests with ``visit_no``, the number of the request's
     visit within its address: a new visit starts at an address's first
     request and after every gap of more than thirty minutes. The requests are
-    sorted and stored once, for the gaps and for the count of visits."""
-    is_cart = (page_type(log_path()) == "cart") & (F.col("http_status") < 400)
+    sorted and stored once, for the gaps and for the count of visits. ``also``
+    names further columns to keep."""
     reqs = dedupe_log(log).select(
-        "ip", "event_ts", "log_id", "product_id", _is_view().cast("bigint").alias("_view"), is_cart.alias("_cart")
+        "ip", "event_ts", "log_id", "product_id", _is_view().cast("bigint").alias("_view"),
+        *[column.alias(name) for name, column in also.items()],
     )
     order = [F.col("event_ts").asc_nulls_first(), F.col("log_id").asc()]
     gaps = scan_chunks(ordered_chunks(reqs, ["ip"], order, spread_ties=False), ["ip"], lags=["event_ts"])
@@ -105,7 +106,8 @@ def cart_visits_by_product(log: DataFrame) -> DataFrame:
     product, both found by partial aggregation, so a visit with a great many
     requests is never gathered in one task.
     """
-    requests = visit_numbered_requests(log)
+    is_cart = (page_type(log_path()) == "cart") & (F.col("http_status") < 400)
+    requests = visit_numbered_requests(log, _cart=is_cart)
     visit = ["ip", "visit_no"]
     views = requests.where("_view = 1").groupBy(*visit, "product_id").agg(F.min("event_ts").alias("first_view"))
     carts = requests.where("_cart").groupBy(*visit).agg(F.max("event_ts").alias("last_cart"))
