@@ -37,13 +37,13 @@ SCALE = 256
 LIMIT = 1 << 22  # components beyond it are cut, so that squared distances stay exact
 
 
-def whole_vectors(vectors: DataFrame, parts: int) -> DataFrame:
+def whole_vectors(vectors: DataFrame) -> DataFrame:
     """The rows with a usable vector, and ``ints``: its components times 256,
     rounded down, as 32-bit numbers.
 
     Null vectors and those with a null or non-finite component are left out.
-    Components beyond +-16384 count as that. A vector whose length differs from
-    the first one's, or is no multiple of ``parts``, is an error.
+    Components beyond +-16384 count as that. Vectors of different
+    lengths are an error.
     """
     filled = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     ints = F.transform("embedding", lambda x: F.floor(F.greatest(F.least(x.cast("double") * SCALE, F.lit(LIMIT)), F.lit(-LIMIT))).cast("int"))
@@ -152,7 +152,7 @@ def compress(vectors: DataFrame, parts: int = PARTS, entries: int = ENTRIES, rou
     :func:`whole_vectors` for what is left out. Repeated rows are coded alike.
     Without any vector, the codebooks are empty.
     """
-    rows = stage(whole_vectors(vectors, parts), "whole-vectors")
+    rows = stage(whole_vectors(vectors), "whole-vectors")
     start = first_entries(rows, parts, entries) if not rows.isEmpty() else np.zeros((parts, 0, 0), np.int64)
     if not start.size:
         return rows.select("vec_id", "label", F.array().cast("array<int>").alias("codes"), F.array().cast("array<bigint>").alias("distances")), start

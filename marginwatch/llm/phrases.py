@@ -94,8 +94,8 @@ def by_language(batches):
                 yield lang, Phrases(lang, run)
 
 
-def places(hashes: np.ndarray, shift: int = 0) -> np.ndarray:
-    return (hashes >> np.uint64(shift)).astype(np.int64) & (PLACES - 1)
+def places(hashes: np.ndarray, count: int, shift: int = 0) -> np.ndarray:
+    return (hashes >> np.uint64(shift)).astype(np.int64) & (count - 1)
 
 
 def scan_shard(shard: DataFrame, since: np.ndarray, scan: int) -> DataFrame:
@@ -112,7 +112,7 @@ def scan_shard(shard: DataFrame, since: np.ndarray, scan: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(f), length, np.int32)), pa.array(phrases.view(np.int64)), pa.array(f)], ["words", "phrase", "f"]
                 )
-                frequent = np.maximum(start, since[places(hashes)]).astype(np.uint8)
+                frequent = np.maximum(start, since[places(hashes, len(since))]).astype(np.uint8)
 
     counted = shard.select("lang", "text").mapInArrow(count, "words int, phrase long, f long")
     return counted.groupBy("words", "phrase").agg(F.sum("f").alias("f"))
@@ -163,7 +163,7 @@ def named_phrases(rows: DataFrame, frequent: DataFrame) -> DataFrame:
         for lang, found in by_language(batches):
             parts = [(pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.array([len(found.words)]))]
             for length, hashes, whole in found:
-                at = np.flatnonzero(whole & low[places(hashes)] & high[places(hashes, 32)])
+                at = np.flatnonzero(whole & low[places(hashes, len(low))] & high[places(hashes, len(high), 32)])
                 phrases, first = np.unique(hashes[at], return_index=True)
                 parts.append((pa.array(phrases.view(np.int64)), found.text(at[first], length), pa.nulls(len(first), pa.int64())))
             for phrase, text, n in parts:
