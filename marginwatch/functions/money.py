@@ -1,8 +1,8 @@
 """Exact money arithmetic helpers.
 
 Money is ``decimal(18,2)``. Sums are widened to ``decimal(38,2)`` so that
-totals over very large histories cannot overflow. Where values must cross
-into pandas (the ordered scan), they travel as whole cents in a ``bigint``
+totals over very large histories cannot overflow. Where values are summed
+along an order (the ordered scan), they are whole cents in a ``bigint``
 so that no float rounding is involved.
 """
 
