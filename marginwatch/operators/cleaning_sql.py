@@ -186,3 +186,28 @@ SELECT outcome, count(order_item_id) AS items, count(order_item_id) - count(DIST
 FROM unnest(['invalid_date', 'unknown_status', 'incomplete', 'unattributed', 'counted']) t(outcome)
 LEFT JOIN judged USING (outcome) GROUP BY outcome
 """
+
+DEDUPLICATED_ITEMS_SQL = f"""
+WITH clean AS (SELECT DISTINCT * FROM ({CLEAN_ORDER_ITEMS_SQL}) c),
+g AS (SELECT COLUMNS(* EXCLUDE (order_item_id)), min(order_item_id) AS kept, count(*) AS exported_rows,
+        count(DISTINCT order_item_id) AS exported_ids
+      FROM order_items GROUP BY ALL)
+SELECT order_item_id, clean.order_id, clean.customer_id, order_ts, status_group, order_item_sales,
+  clean.order_item_total, clean.order_profit_per_order, exported_rows, exported_ids
+FROM g JOIN clean ON order_item_id = kept
+"""
+
+UNUSUAL_MARGIN_ITEMS_SQL = f"""
+WITH items AS (SELECT DISTINCT order_item_id, product_id, order_item_profit_ratio, order_profit_per_order
+               FROM ({CLEAN_ORDER_ITEMS_SQL}) c
+               WHERE status_group = 'Complete or Expecting' AND product_id IS NOT NULL AND order_item_profit_ratio IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY order_item_profit_ratio) AS place,
+             count(*) OVER (PARTITION BY product_id) AS n FROM items),
+quartiles AS (SELECT product_id, max(CASE WHEN place = (n + 3) // 4 THEN order_item_profit_ratio END) AS q1,
+                max(CASE WHEN place = (3 * n + 3) // 4 THEN order_item_profit_ratio END) AS q3
+              FROM ranked GROUP BY product_id),
+limits AS (SELECT product_id, CAST(q1 - 1.5 * (q3 - q1) AS DECIMAL(18,7)) AS low_limit,
+             CAST(q3 + 1.5 * (q3 - q1) AS DECIMAL(18,7)) AS high_limit FROM quartiles)
+SELECT items.*, low_limit, high_limit FROM items JOIN limits USING (product_id)
+WHERE order_item_profit_ratio < low_limit OR order_item_profit_ratio > high_limit
+"""

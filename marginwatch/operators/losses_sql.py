@@ -13,7 +13,7 @@ _TEXT = [
     "delivery_status", "customer_city", "customer_state", "customer_country", "customer_segment",
     "seller_market", "order_city", "order_state", "order_country", "order_region", "payment_type",
 ]
-_FOLDED_GROUP = ", ".join(
+ORDER_GROUP = ", ".join(
     ["order_id", "order_ts", "customer_id"]
     + [f"lower(rtrim({c}))" for c in _TEXT]
     + ["shipment_days_actual", "shipment_days_scheduled", "shipping_ts"]
@@ -30,7 +30,7 @@ SELECT order_id, order_ts, customer_id, min(delivery_status) AS delivery_status,
   shipment_days_actual, shipment_days_scheduled, shipping_ts
 FROM ({CLEAN_ORDER_ITEMS_SQL}) c
 WHERE status_group = 'Complete or Expecting'
-GROUP BY {_FOLDED_GROUP}
+GROUP BY {ORDER_GROUP}
 """
 
 _ORDERS = f"orders AS ({ORDER_ROLLUP_SQL})"

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from marginwatch.operators.cleaning import (
     CUSTOMER_COUNTRY_RECODE,
     ORDER_COUNTRY_RECODE,
+    live_items,
     recode,
     status_group,
 )
 from marginwatch.operators.sequence import ordered_scan
+from marginwatch.operators.skew import attach_by_key
+from marginwatch.sources.sinks import stage
 
 # Raw columns that together identify a repeated export row in the audit.
 DUPLICATE_KEYS = [
@@ -110,3 +113,25 @@ def unattributed_items(clean: DataFrame) -> DataFrame:
         "order_profit_per_order",
         missing.alias("missing"),
     )
+
+
+def unusual_margin_items(clean: DataFrame) -> DataFrame:
+    """Live items whose profit ratio lies far outside the usual range of their
+    product: more than 1.5 times the distance of its quartiles beyond them.
+
+    The quartiles are values that occur. They come from counts per ratio, so a
+    product's share of a task depends on its different ratios, not on its items.
+    """
+    ratio = "order_item_profit_ratio"
+    items = live_items(clean).where(F.col("product_id").isNotNull() & F.col(ratio).isNotNull())
+    items = items.select("order_item_id", "product_id", ratio, "order_profit_per_order").dropDuplicates(["order_item_id"])
+    items = stage(items, "item-margins")
+    quartile = lambda share: F.expr(f"percentile_disc({share}) within group (order by {ratio})").cast("decimal(9,6)")
+    ranges = items.groupBy("product_id").agg(quartile(0.25).alias("q1"), quartile(0.75).alias("q3"))
+    limits = ranges.selectExpr(
+        "product_id",
+        "cast(q1 - 1.5 * (q3 - q1) as decimal(18,7)) as low_limit",
+        "cast(q3 + 1.5 * (q3 - q1) as decimal(18,7)) as high_limit",
+    )
+    judged = attach_by_key(items, limits, ["product_id"], "inner", salt_cols=["order_item_id"])
+    return judged.where(f"{ratio} < low_limit or {ratio} > high_limit").select(*items.columns, "low_limit", "high_limit")

@@ -7,6 +7,7 @@ from marginwatch.operators.losses_sql import (
     CUSTOMER_LOSS_PROFILE_SQL,
     CUSTOMER_PROFIT_SQL,
     LOSS_ANCHORS_SQL,
+    ORDER_GROUP,
     ORDER_ROLLUP_SQL,
 )
 
@@ -260,3 +261,55 @@ SELECT percent, customers, CAST(coalesce(so_far, 0) AS DECIMAL(38,2)) AS cumulat
   coalesce(so_far, 0)::DOUBLE / nullif((SELECT sum(customer_profit) FROM known), 0)::DOUBLE AS profit_share
 FROM ranks LEFT JOIN ranked ON place = customers
 """
+
+ACQUISITION_COHORTS_SQL = f"""
+WITH {_ORDERS},
+o AS (SELECT customer_id, date_trunc('month', order_ts) AS month, order_profit FROM orders
+      WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM o GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM firsts GROUP BY cohort),
+grid AS (SELECT cohort, customers, unnest(range(0, 1 + date_diff('month', cohort, (SELECT max(month) FROM o)))) AS since FROM sizes)
+SELECT CAST(g.cohort AS DATE) AS cohort_month, CAST(since AS INTEGER) AS months_since, customers,
+  count(DISTINCT CASE WHEN date_diff('month', g.cohort, month) = since THEN customer_id END) AS active_customers,
+  count(DISTINCT CASE WHEN order_profit < 0 THEN customer_id END) AS customers_with_loss,
+  CAST(coalesce(sum(order_profit), 0) AS DECIMAL(38,2)) AS cumulative_profit
+FROM grid g JOIN (SELECT * FROM o JOIN firsts USING (customer_id)) x
+  ON x.cohort = g.cohort AND date_diff('month', g.cohort, month) <= since
+GROUP BY g.cohort, since, customers
+"""
+
+DISCOUNT_CAP_SCENARIOS_SQL = f"""
+WITH {_LIVE},
+caps AS (SELECT CAST(r AS DECIMAL(3,2)) AS max_rate FROM (VALUES (0.00), (0.05), (0.10), (0.15), (0.20), (NULL)) v(r)),
+items AS (SELECT *, order_profit_per_order
+            + coalesce(greatest(CASE WHEN order_item_sales IS NOT NULL AND order_item_discount IS NOT NULL
+                                THEN order_item_discount - max_rate * order_item_sales END, 0), 0) AS profit
+          FROM live, caps),
+priced AS (SELECT max_rate, customer_id, sum(profit) AS profit FROM items GROUP BY max_rate, {ORDER_GROUP}),
+people AS (SELECT max_rate, customer_id, sum(profit) AS profit FROM priced GROUP BY max_rate, customer_id)
+SELECT max_rate,
+  (SELECT count(*) FROM priced p WHERE p.max_rate IS NOT DISTINCT FROM c.max_rate AND profit < 0) AS loss_orders,
+  (SELECT count(*) FROM people p WHERE p.max_rate IS NOT DISTINCT FROM c.max_rate AND NOT coalesce(profit >= 0, FALSE)) AS unprofitable_customers,
+  (SELECT CAST(coalesce(sum(profit), 0) AS DECIMAL(38,4)) FROM people p WHERE p.max_rate IS NOT DISTINCT FROM c.max_rate) AS total_profit
+FROM caps c
+"""
+
+PROFIT_CHANGE_BRIDGE_SQL = f"""
+WITH {_LIVE},
+s AS (SELECT CAST(date_trunc('month', order_ts) AS DATE) AS month, product_id, sum(order_item_quantity)::DOUBLE AS q,
+        sum(order_item_sales) AS sales, sum(order_item_total) AS total, sum(order_profit_per_order) AS profit
+      FROM live WHERE order_item_quantity > 0 AND product_id IS NOT NULL AND order_ts IS NOT NULL AND order_item_sales IS NOT NULL
+        AND order_item_total IS NOT NULL AND order_profit_per_order IS NOT NULL GROUP BY 1, 2),
+months AS (SELECT DISTINCT month FROM s WHERE month - INTERVAL 1 YEAR IN (SELECT month FROM s)),
+new AS (SELECT s.*, sales / q AS price, (sales - total) / q AS discount FROM s JOIN months USING (month)),
+old AS (SELECT CAST(s.month + INTERVAL 1 YEAR AS DATE) AS month, product_id, profit, profit / q AS margin, sales / q AS price,
+          (sales - total) / q AS discount, (total - profit) / q AS cost
+        FROM s WHERE s.month + INTERVAL 1 YEAR IN (SELECT month FROM months))
+SELECT month, CAST(sum(old.profit) AS DECIMAL(38,2)) AS profit_year_before,
+  CAST(sum(CASE WHEN new.q IS NULL THEN 0 WHEN old.cost IS NULL THEN new.profit ELSE old.profit END) AS DECIMAL(38,2)) AS after_range,
+  sum(coalesce(new.q * old.margin, new.profit, 0)::DOUBLE) AS after_units,
+  sum(coalesce(new.q * (new.price - old.discount - old.cost), new.profit, 0)::DOUBLE) AS after_prices,
+  sum(coalesce(new.q * (new.price - new.discount - old.cost), new.profit, 0)::DOUBLE) AS after_discounts,
+  CAST(sum(new.profit) AS DECIMAL(38,2)) AS profit
+FROM new FULL JOIN old USING (month, product_id) GROUP BY month
+"""

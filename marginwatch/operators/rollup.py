@@ -88,7 +88,7 @@ def merge_spellings(exact: DataFrame, sums: dict = ORDER_SUMS) -> DataFrame:
         *[F.sum(dst).cast(MONEY).alias(dst) for dst in sums.values()],
     )
     cols = [c for c in ROLLUP_COLUMNS if c in set(ORDER_KEYS) | set(sums.values())]
-    return merged.select(*cols)
+    return merged.select(*cols, *[dst for dst in sums.values() if dst not in ROLLUP_COLUMNS])
 
 
 def rollup_items(items: DataFrame, sums: dict = ORDER_SUMS) -> DataFrame:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginwatch.operators import baskets, cleaning, comparisons, corrections as corr, demand, losses, profiling, quality
-from marginwatch.operators import recovery, reports, restatement, rollup as rl, weblog
+from marginwatch.operators import baskets, cleaning, comparisons, corrections as corr, deduplication, demand, losses
+from marginwatch.operators import profiling, profit_causes, quality, recovery, reports, restatement, rollup as rl, weblog
 from marginwatch.plans import common
 from marginwatch.sources.items import dataset_path, require_columns
 from marginwatch.sources.sinks import save_table
@@ -397,3 +397,34 @@ def recover_unattributed_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_profit_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return recovery.export_profit_reconciliation(common.raw_items(spark, base_dir))
+
+
+# --- each item once, and what moves profit ---------------------------------------
+
+def deduplicated_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the cleaned items without repeats and, next to them, the id kept
+    for each dropped one; returns the stored items' main columns."""
+    items, dropped = deduplication.deduplicated_items(common.raw_items(spark, base_dir))
+    inputs = common.input_paths(base_dir)
+    save_table(dropped, common.output_path(spark, base_dir, "dropped_item_ids"), input_paths=inputs)
+    stored = save_table(items, common.output_path(spark, base_dir, "deduplicated_items"), input_paths=inputs)
+    return stored.select(
+        "order_item_id", "order_id", "customer_id", "order_ts", "status_group",
+        "order_item_sales", "order_item_total", "order_profit_per_order", *deduplication.COUNTS,
+    )
+
+
+def unusual_margin_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.unusual_margin_items(common.cleaned(spark, base_dir))
+
+
+def acquisition_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profit_causes.acquisition_cohorts(common.rollup(spark, base_dir))
+
+
+def discount_cap_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profit_causes.discount_cap_scenarios(common.cleaned(spark, base_dir))
+
+
+def profit_change_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profit_causes.profit_change_bridge(common.cleaned(spark, base_dir))

@@ -80,6 +80,11 @@ PAIRS = [
     (jobs.recover_unattributed_items, C.RECOVER_UNATTRIBUTED_ITEMS_SQL),
     (jobs.export_profit_reconciliation, C.EXPORT_PROFIT_RECONCILIATION_SQL),
     (jobs.cart_visits_by_product, W.CART_VISITS_BY_PRODUCT_SQL),
+    (jobs.deduplicated_items, C.DEDUPLICATED_ITEMS_SQL),
+    (jobs.unusual_margin_items, C.UNUSUAL_MARGIN_ITEMS_SQL),
+    (jobs.acquisition_cohorts, R.ACQUISITION_COHORTS_SQL),
+    (jobs.discount_cap_scenarios, R.DISCOUNT_CAP_SCENARIOS_SQL),
+    (jobs.profit_change_bridge, R.PROFIT_CHANGE_BRIDGE_SQL),
 ]
 
 
