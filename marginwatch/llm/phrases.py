@@ -8,12 +8,13 @@ short and long phrases are counted side by side, and most rare phrases never.
 
 A phrase counts as frequent once one shard holds its share of the threshold. What
 reaches the threshold in total does so in one shard at least, so nothing is missed.
-The scans learn it from one byte for each of ``PLACES`` places: the scan from which
-on a phrase with that hash is frequent. Phrases that share a place are counted in
-vain at worst.
+The scans learn it from two bytes, each in a table of ``PLACES`` places: the scan from
+which on a phrase with that part of the hash is frequent. Phrases that share both
+places with others are counted in vain at worst.
 
-While they are counted, phrases are 64-bit hashes. Those that reach the threshold
-get their text from one more scan.
+The scans keep only what is frequent in a shard, as most phrases occur once. A last
+scan of all shards gives the totals of what they kept. While they are counted, phrases
+are 64-bit hashes. Those that reach the threshold get their text from one more scan.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ SHARDS = 3
 PLACES = 1 << 22  # a power of two
 NEVER = 255
 CHUNK_CHARS = 1 << 20  # counted together before rows are passed on; takes about 80 bytes each
+NAMED = 1 << 20  # phrases that a task remembers to have named; a power of two
 UNKNOWN = "und"
 
 _BYTE_HASH = np.random.default_rng(20250211).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,6 +100,16 @@ def places(hashes: np.ndarray, count: int, shift: int = 0) -> np.ndarray:
     return (hashes >> np.uint64(shift)).astype(np.int64) & (count - 1)
 
 
+def look_up(tables: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The larger of the two values that the tables hold for each hash."""
+    low, high = tables
+    return np.maximum(low[places(hashes, len(low))], high[places(hashes, len(high), 32)])
+
+
+def totals(found: DataFrame) -> DataFrame:
+    return found.groupBy("words", "phrase").agg(F.sum("f").alias("f"))
+
+
 def scan_shard(shard: DataFrame, since: np.ndarray, scan: int) -> DataFrame:
     """words (their number), phrase (its hash) and f of what counts in a scan."""
 
@@ -112,10 +124,28 @@ def scan_shard(shard: DataFrame, since: np.ndarray, scan: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(f), length, np.int32)), pa.array(phrases.view(np.int64)), pa.array(f)], ["words", "phrase", "f"]
                 )
-                frequent = np.maximum(start, since[places(hashes, len(since))]).astype(np.uint8)
+                frequent = np.maximum(start, look_up(since, hashes)).astype(np.uint8)
+
+    return totals(shard.select("lang", "text").mapInArrow(count, "words int, phrase long, f long"))
+
+
+def count_known(rows: DataFrame, unknown: np.ndarray) -> DataFrame:
+    """words, phrase and f over all rows, of every phrase that is not ``unknown``."""
+
+    def count(batches):
+        for _, found in by_language(batches):
+            for length, hashes, whole in found:
+                phrases, f = np.unique(hashes[whole & ~look_up(unknown, hashes)], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(f), length, np.int32)), pa.array(phrases.view(np.int64)), pa.array(f)], ["words", "phrase", "f"]
+                )
+
+    return totals(rows.select("lang", "text").mapInArrow(count, "words int, phrase long, f long"))
+
 
-    counted = shard.select("lang", "text").mapInArrow(count, "words int, phrase long, f long")
-    return counted.groupBy("words", "phrase").agg(F.sum("f").alias("f"))
+def both_places(phrases: DataFrame) -> np.ndarray:
+    """Whether each place of the two tables belongs to one of the phrases."""
+    return np.stack([places_of(phrases), places_of(phrases, 32)])
 
 
 def places_of(phrases: DataFrame, shift: int = 0) -> np.ndarray:
@@ -137,34 +167,36 @@ def frequent_phrases(rows: DataFrame, least: int) -> DataFrame:
 
     ``rows`` has lang, text and shard.
     """
-    since = np.full(PLACES, NEVER, np.uint8)
-    tables: list[DataFrame] = []
+    since = np.full((2, PLACES), NEVER, np.uint8)
+    kept: list[DataFrame] = []
     news = 0
     share = -(-least // SHARDS)
-    while len(tables) - news < SHARDS:  # until nothing has become frequent for a whole cycle
-        scan = len(tables)
-        table = stage(scan_shard(rows.where(F.col("shard") == scan % SHARDS), since, scan), "phrase-counts")
-        tables.append(table)
-        found = places_of(table.where((F.col("f") >= share) & (F.col("words") < LONGEST))) & (since == NEVER)
+    while len(kept) - news < SHARDS:  # until nothing has become frequent for a whole cycle
+        scan = len(kept)
+        counts = scan_shard(rows.where(F.col("shard") == scan % SHARDS), since, scan)
+        kept.append(stage(counts.where(F.col("f") >= share).select("words", "phrase"), "phrases-of-shard"))
+        found = both_places(kept[-1].where(F.col("words") < LONGEST)) & (since == NEVER)
         if found.any():
-            news = len(tables)
+            news = len(kept)
             since[found] = news
-    every = reduce(DataFrame.union, tables)
-    likely = stage(every.where(F.col("f") >= share).select("phrase").distinct(), "likely-phrases")
-    return every.join(likely, "phrase", "left_semi").groupBy("words", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+    return count_known(rows, ~both_places(reduce(DataFrame.union, kept))).where(F.col("f") >= least)
 
 
 def named_phrases(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """lang, phrase (the hash) and text of the frequent phrases and a few more, and
     n, the number of words, of every language (in rows without a phrase)."""
-    low, high = places_of(frequent), places_of(frequent, 32)
+    unknown = ~both_places(frequent)
 
     def name(batches):
+        named = np.zeros(NAMED, np.uint64)  # at each place the last phrase named there
+        named[0] = 1  # no phrase of this place
         for lang, found in by_language(batches):
             parts = [(pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.array([len(found.words)]))]
             for length, hashes, whole in found:
-                at = np.flatnonzero(whole & low[places(hashes, len(low))] & high[places(hashes, len(high), 32)])
+                at = np.flatnonzero(whole & ~look_up(unknown, hashes))
+                at = at[named[places(hashes[at], NAMED)] != hashes[at]]
                 phrases, first = np.unique(hashes[at], return_index=True)
+                named[places(phrases, NAMED)] = phrases
                 parts.append((pa.array(phrases.view(np.int64)), found.text(at[first], length), pa.nulls(len(first), pa.int64())))
             for phrase, text, n in parts:
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), phrase, text, n], ["lang", "phrase", "text", "n"])
