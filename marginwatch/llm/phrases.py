@@ -163,7 +163,8 @@ def places_of(phrases: DataFrame, shift: int = 0) -> np.ndarray:
 
 
 def frequent_phrases(rows: DataFrame, least: int) -> DataFrame:
-    """words, phrase and f of every phrase that occurs ``least`` times or more.
+    """words, phrase and f of every phrase that occurs ``least`` times or more, and
+    the first shard that it is frequent in.
 
     ``rows`` has lang, text and shard.
     """
@@ -174,18 +175,29 @@ def frequent_phrases(rows: DataFrame, least: int) -> DataFrame:
     while len(kept) - news < SHARDS:  # until nothing has become frequent for a whole cycle
         scan = len(kept)
         counts = scan_shard(rows.where(F.col("shard") == scan % SHARDS), since, scan)
-        kept.append(stage(counts.where(F.col("f") >= share).select("words", "phrase"), "phrases-of-shard"))
+        kept.append(stage(counts.where(F.col("f") >= share).select("words", "phrase", F.lit(scan % SHARDS).alias("shard")), "phrases-of-shard"))
         found = both_places(kept[-1].where(F.col("words") < LONGEST)) & (since == NEVER)
         if found.any():
             news = len(kept)
             since[found] = news
-    return count_known(rows, ~both_places(reduce(DataFrame.union, kept))).where(F.col("f") >= least)
+    every = reduce(DataFrame.union, kept)
+    shards = every.groupBy("phrase").agg(F.min("shard").alias("shard"))
+    return count_known(rows, ~both_places(every)).where(F.col("f") >= least).join(shards, "phrase")
 
 
 def named_phrases(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """lang, phrase (the hash) and text of the frequent phrases and a few more, and
-    n, the number of words, of every language (in rows without a phrase)."""
-    unknown = ~both_places(frequent)
+    n, the number of words, of every language (in rows without a phrase).
+
+    A phrase takes its text from one shard, so that few tasks pass it on.
+    """
+    shards = [(F.col("shard") == shard) for shard in range(SHARDS)]
+    named = reduce(DataFrame.union, [name_shard(rows.where(shard), ~both_places(frequent.where(shard))) for shard in shards])
+    return named.groupBy("lang", "phrase").agg(F.any_value("text").alias("text"), F.sum("n").alias("n"))
+
+
+def name_shard(shard: DataFrame, unknown: np.ndarray) -> DataFrame:
+    """lang, phrase and text of what is not ``unknown``, and n for some of the texts."""
 
     def name(batches):
         named = np.zeros(NAMED, np.uint64)  # at each place the last phrase named there
@@ -201,8 +213,7 @@ def named_phrases(rows: DataFrame, frequent: DataFrame) -> DataFrame:
             for phrase, text, n in parts:
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), phrase, text, n], ["lang", "phrase", "text", "n"])
 
-    named = rows.select("lang", "text").mapInArrow(name, "lang string, phrase long, text string, n long")
-    return named.groupBy("lang", "phrase").agg(F.any_value("text").alias("text"), F.sum("n").alias("n"))
+    return shard.select("lang", "text").mapInArrow(name, "lang string, phrase long, text string, n long")
 
 
 def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top: int = 2000) -> DataFrame:
