@@ -8,13 +8,14 @@ short and long phrases are counted side by side, and most rare phrases never.
 
 A phrase counts as frequent once one shard holds its share of the threshold. What
 reaches the threshold in total does so in one shard at least, so nothing is missed.
-The scans learn it from two bytes, each in a table of ``PLACES`` places: the scan from
-which on a phrase with that part of the hash is frequent. Phrases that share both
-places with others are counted in vain at worst.
+The scans learn what is frequent from two tables of bits, in which every frequent phrase
+marks one place each. The tables grow with the number of these phrases, so that few others
+have both their places marked. Those are counted in vain.
 
 The scans keep only what is frequent in a shard, as most phrases occur once. A last
 scan of all shards gives the totals of what they kept. While they are counted, phrases
-are 64-bit hashes. Those that reach the threshold get their text from one more scan.
+are 64-bit hashes. Those that reach the threshold get their text from one more scan, each
+in one of the parts of the text that hold it.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ from marginwatch.sources.sinks import stage
 
 LONGEST = 4
 SHARDS = 3
-PLACES = 1 << 22  # a power of two
-NEVER = 255
+PLACES = 1 << 16  # in a table of bits at least; a power of two, 32,768 or more
+ROOM = 8  # places for each phrase at least
+PARTS = 1 << 14  # of the text; a power of two
+TURN = (1 << 32) + 1  # times the turn: changes both places of a phrase
 CHUNK_CHARS = 1 << 20  # counted together before rows are passed on; takes about 80 bytes each
 NAMED = 1 << 20  # phrases that a task remembers to have named; a power of two
 UNKNOWN = "und"
@@ -87,13 +90,15 @@ class Phrases:
 
 
 def by_language(batches):
-    """(language, phrases) for runs of texts in one language."""
+    """(language, part, phrases) for runs of texts of one language and part."""
     for batch in batches:
-        languages = batch.column(0).dictionary_encode()
-        texts = np.array(batch.column(1).to_pylist(), object)
-        for number, lang in enumerate(languages.dictionary.to_pylist()):
-            for run in steps(texts[languages.indices.to_numpy() == number].tolist(), CHUNK_CHARS):
-                yield lang, Phrases(lang, run)
+        languages, parts = (batch.column(name).dictionary_encode() for name in ("lang", "part"))
+        texts = np.array(batch.column("text").to_pylist(), object)
+        for at, lang in enumerate(languages.dictionary.to_pylist()):
+            for number, part in enumerate(parts.dictionary.to_pylist()):
+                here = (languages.indices.to_numpy() == at) & (parts.indices.to_numpy() == number)
+                for run in steps(texts[here].tolist(), CHUNK_CHARS):
+                    yield lang, part, Phrases(lang, run)
 
 
 def places(hashes: np.ndarray, count: int, shift: int = 0) -> np.ndarray:
@@ -101,111 +106,126 @@ def places(hashes: np.ndarray, count: int, shift: int = 0) -> np.ndarray:
 
 
 def look_up(tables: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The larger of the two values that the tables hold for each hash."""
-    low, high = tables
-    return np.maximum(low[places(hashes, len(low))], high[places(hashes, len(high), 32)])
+    """Whether both places of each hash are marked."""
+    found = np.ones(len(hashes), bool)
+    for table, shift in zip(tables, (0, 32)):
+        place = places(hashes, 8 * len(table), shift)
+        found &= (table[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+    return found
 
 
-def totals(found: DataFrame) -> DataFrame:
-    return found.groupBy("words", "phrase").agg(F.sum("f").alias("f"))
+def both_places(phrases: DataFrame, number: int) -> np.ndarray:
+    """Two tables of bits in which each of ``number`` different phrases marks a place."""
+    size = max(PLACES, 1 << (ROOM * number).bit_length())
+    return np.stack([places_of(phrases, size), places_of(phrases, size, 32)])
 
 
-def scan_shard(shard: DataFrame, since: np.ndarray, scan: int) -> DataFrame:
-    """words (their number), phrase (its hash) and f of what counts in a scan."""
+def places_of(phrases: DataFrame, size: int, shift: int = 0) -> np.ndarray:
+    """A table of ``size`` bits with the places of the phrases.
 
-    def count(batches):
-        for _, found in by_language(batches):
-            frequent = np.zeros(len(found.words) + 1, np.uint8)
-            for length, hashes, whole in found:
-                # The scan from which on a phrase counts: when both phrases in it were frequent.
-                start = np.where(whole, np.maximum(frequent[:-1], frequent[1:]), NEVER).astype(np.int16) if length > 1 else frequent[:-1].astype(np.int16)
-                # One that counted when this shard was scanned last has seen it.
-                phrases, f = np.unique(hashes[(start <= scan) & (start > scan - SHARDS)], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(f), length, np.int32)), pa.array(phrases.view(np.int64)), pa.array(f)], ["words", "phrase", "f"]
-                )
-                frequent = np.maximum(start, look_up(since, hashes)).astype(np.uint8)
+    It comes to the driver as bitmaps, at one to two bytes for each phrase.
+    """
+    place = F.shiftrightunsigned("phrase", shift).bitwiseAND(size - 1) + 1  # bitmaps number their bits from 1
+    found = phrases.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    # Dealt by bitmap first, as every task would pass on nearly all bitmaps otherwise.
+    maps = found.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit"))
+    table = np.zeros(size // 8, np.uint8)
+    for bucket, bits in maps.collect():
+        table[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    return table
 
-    return totals(shard.select("lang", "text").mapInArrow(count, "words int, phrase long, f long"))
 
+def scan_shard(shard: DataFrame, known: np.ndarray, seen: np.ndarray | None) -> DataFrame:
+    """words (their number), phrase (its hash) and f of what counts in a scan.
 
-def count_known(rows: DataFrame, unknown: np.ndarray) -> DataFrame:
-    """words, phrase and f over all rows, of every phrase that is not ``unknown``."""
+    ``known`` marks what is frequent so far, ``seen`` what was so when this shard was
+    scanned last (None: it wasn't).
+    """
 
     def count(batches):
-        for _, found in by_language(batches):
+        for _, _, found in by_language(batches):
+            now = np.ones(len(found.words) + 1, bool)
+            before = now & (seen is not None)
             for length, hashes, whole in found:
-                phrases, f = np.unique(hashes[whole & ~look_up(unknown, hashes)], return_counts=True)
+                # A phrase counts when both phrases in it are frequent. One that counted
+                # when this shard was scanned last has seen it.
+                starts = whole & now[:-1] & now[1:]
+                done = starts & before[:-1] & before[1:]
+                phrases, f = np.unique(hashes[starts & ~done], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(f), length, np.int32)), pa.array(phrases.view(np.int64)), pa.array(f)], ["words", "phrase", "f"]
                 )
+                if length < LONGEST:
+                    now = starts & look_up(known, hashes)
+                    before = done & look_up(seen, hashes) if seen is not None else done
 
-    return totals(rows.select("lang", "text").mapInArrow(count, "words int, phrase long, f long"))
+    found = shard.select("lang", "part", "text").mapInArrow(count, "words int, phrase long, f long")
+    return found.groupBy("words", "phrase").agg(F.sum("f").alias("f"))
 
 
-def both_places(phrases: DataFrame) -> np.ndarray:
-    """Whether each place of the two tables belongs to one of the phrases."""
-    return np.stack([places_of(phrases), places_of(phrases, 32)])
+def count_known(rows: DataFrame, known: np.ndarray) -> DataFrame:
+    """words, phrase and f over all rows, of every phrase that is ``known``, and its
+    first turn (see :func:`turns`)."""
 
+    def count(batches):
+        for _, part, found in by_language(batches):
+            for length, hashes, whole in found:
+                phrases, f = np.unique(hashes[whole & look_up(known, hashes)], return_counts=True)
+                columns = [np.full(len(f), length, np.int32), phrases.view(np.int64), f, turns(phrases, part)]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["words", "phrase", "f", "turn"])
 
-def places_of(phrases: DataFrame, shift: int = 0) -> np.ndarray:
-    """Whether each place belongs to one of the phrases.
+    found = rows.select("lang", "part", "text").mapInArrow(count, "words int, phrase long, f long, turn int")
+    return found.groupBy("words", "phrase").agg(F.sum("f").alias("f"), F.min("turn").alias("turn"))
 
-    The answer comes to the driver as bitmaps, whose total size is fixed.
-    """
-    place = F.shiftrightunsigned("phrase", shift).bitwiseAND(PLACES - 1) + 1  # bitmaps number their bits from 1
-    maps = phrases.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
-    found = np.zeros(PLACES, bool)
-    for bucket, bits in maps.collect():
-        flags = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
-        found[(bucket - 1) * len(flags) : bucket * len(flags)] = flags[: PLACES]
-    return found
+
+def turns(phrases: np.ndarray, part: int) -> np.ndarray:
+    """When it is a part's turn to name each phrase: every phrase begins with another
+    part, so that all name about as many."""
+    return ((phrases >> np.uint64(16)).astype(np.int64) + part & (PARTS - 1)).astype(np.int32)
 
 
 def frequent_phrases(rows: DataFrame, least: int) -> DataFrame:
     """words, phrase and f of every phrase that occurs ``least`` times or more, and
-    the first shard that it is frequent in.
+    its first turn.
 
-    ``rows`` has lang, text and shard.
+    ``rows`` has lang, text, part and shard.
     """
-    since = np.full((2, PLACES), NEVER, np.uint8)
     kept: list[DataFrame] = []
-    news = 0
+    known = [np.zeros((2, PLACES // 8), np.uint8)]  # before each scan
+    number = news = 0
     share = -(-least // SHARDS)
     while len(kept) - news < SHARDS:  # until nothing has become frequent for a whole cycle
         scan = len(kept)
-        counts = scan_shard(rows.where(F.col("shard") == scan % SHARDS), since, scan)
-        kept.append(stage(counts.where(F.col("f") >= share).select("words", "phrase", F.lit(scan % SHARDS).alias("shard")), "phrases-of-shard"))
-        found = both_places(kept[-1].where(F.col("words") < LONGEST)) & (since == NEVER)
-        if found.any():
+        counts = scan_shard(rows.where(F.col("shard") == scan % SHARDS), known[scan], known[scan - SHARDS] if scan >= SHARDS else None)
+        kept.append(stage(counts.where(F.col("f") >= share).select("words", "phrase"), "phrases-of-shard"))
+        shorter = reduce(DataFrame.union, kept).where(F.col("words") < LONGEST)
+        before, number = number, shorter.select("phrase").distinct().count()
+        if number > before:
             news = len(kept)
-            since[found] = news
-    every = reduce(DataFrame.union, kept)
-    shards = every.groupBy("phrase").agg(F.min("shard").alias("shard"))
-    return count_known(rows, ~both_places(every)).where(F.col("f") >= least).join(shards, "phrase")
+        known.append(both_places(shorter, number) if number > before else known[scan])
+    every = reduce(DataFrame.union, kept).select("phrase").distinct()
+    return count_known(rows, both_places(every, every.count())).where(F.col("f") >= least)
 
 
 def named_phrases(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     """lang, phrase (the hash) and text of the frequent phrases and a few more, and
-    n, the number of words, of every language (in rows without a phrase).
-
-    A phrase takes its text from one shard, so that few tasks pass it on.
-    """
-    shards = [(F.col("shard") == shard) for shard in range(SHARDS)]
-    named = reduce(DataFrame.union, [name_shard(rows.where(shard), ~both_places(frequent.where(shard))) for shard in shards])
+    n, the number of words, of every language (in rows without a phrase)."""
+    in_turn = frequent.select((F.col("phrase").bitwiseXOR(F.col("turn") * TURN)).alias("phrase"))
+    named = name_in_turn(rows, both_places(in_turn, frequent.count()))
     return named.groupBy("lang", "phrase").agg(F.any_value("text").alias("text"), F.sum("n").alias("n"))
 
 
-def name_shard(shard: DataFrame, unknown: np.ndarray) -> DataFrame:
-    """lang, phrase and text of what is not ``unknown``, and n for some of the texts."""
+def name_in_turn(rows: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """lang, phrase and text of each phrase that is ``wanted`` at the turn of the part,
+    and n for some of the texts."""
 
     def name(batches):
         named = np.zeros(NAMED, np.uint64)  # at each place the last phrase named there
         named[0] = 1  # no phrase of this place
-        for lang, found in by_language(batches):
+        for lang, part, found in by_language(batches):
             parts = [(pa.nulls(1, pa.int64()), pa.nulls(1, pa.string()), pa.array([len(found.words)]))]
             for length, hashes, whole in found:
-                at = np.flatnonzero(whole & ~look_up(unknown, hashes))
+                at = np.flatnonzero(whole & look_up(wanted, hashes ^ turns(hashes, part).astype(np.uint64) * np.uint64(TURN)))
                 at = at[named[places(hashes[at], NAMED)] != hashes[at]]
                 phrases, first = np.unique(hashes[at], return_index=True)
                 named[places(phrases, NAMED)] = phrases
@@ -213,7 +233,7 @@ def name_shard(shard: DataFrame, unknown: np.ndarray) -> DataFrame:
             for phrase, text, n in parts:
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), phrase, text, n], ["lang", "phrase", "text", "n"])
 
-    return shard.select("lang", "text").mapInArrow(name, "lang string, phrase long, text string, n long")
+    return rows.select("lang", "part", "text").mapInArrow(name, "lang string, phrase long, text string, n long")
 
 
 def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top: int = 2000) -> DataFrame:
@@ -228,7 +248,8 @@ def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top:
     phrases, a null language is ``und``, and repeated rows count each.
     """
     rows = documents.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
-    rows = stage(rows.withColumn("shard", F.spark_partition_id() % SHARDS), "shards", partition_by=["shard"])
+    rows = rows.withColumns({"part": F.spark_partition_id() % PARTS, "shard": F.spark_partition_id() % SHARDS})
+    rows = stage(rows, "shards", partition_by=["shard"])
     counted = stage(frequent_phrases(rows, least), "phrase-totals")
     named = stage(named_phrases(rows, counted), "phrase-texts")
     total = named.where("phrase is null").select("lang", "n")

@@ -7,6 +7,7 @@ from functools import reduce
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +126,27 @@ def test_late_phrases_see_every_shard(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_few_strangers_pass_for_frequent_phrases(spark):
+    """However many phrases are frequent, others are seldom taken for one."""
+    known, strangers = (phrases.mix(np.arange(start, start + 300_000, dtype=np.uint64)) for start in (1, 10**6))
+    table = spark.createDataFrame(pd.DataFrame({"phrase": known.view(np.int64)}))
+    marked = phrases.both_places(table, len(known))
+    assert phrases.look_up(marked, known).all()
+    assert phrases.look_up(marked, strangers).mean() < 0.03
+
+
+def test_each_phrase_is_named_once(spark):
+    """Parts that hold the same phrases share the naming."""
+    text = " ".join(f"w{i}" for i in range(500))
+    rows = spark.range(0, 8, 1, 8).select(F.lit("en").alias("lang"), F.lit(text).alias("text"), F.col("id").cast("int").alias("part"), (F.col("id") % 3).alias("shard"))
+    frequent = phrases.frequent_phrases(rows, 8).cache()
+    assert frequent.count() == 500 + 499 + 498 + 497
+    wanted = frequent.select(F.col("phrase").bitwiseXOR(F.col("turn") * phrases.TURN).alias("phrase"))
+    named = phrases.name_in_turn(rows, phrases.both_places(wanted, 1994)).where("phrase is not null")
+    assert named.select("phrase").distinct().count() == 1994 and named.count() < 1.1 * 1994
+    assert {row.part for row in frequent.selectExpr("turn & 7 as part").distinct().collect()} == set(range(8))
+
+
 def test_no_text_no_phrases(spark):
     assert phrases.collocations(documents(spark, [])).collect() == []
     assert phrases.collocations(documents(spark, [None, "", "?!"])).collect() == []
