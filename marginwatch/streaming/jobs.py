@@ -78,10 +78,12 @@ class ItemStream:
         )
         touched = live.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
         orders = merge_spellings(self.orders.read(spark).join(touched, "customer_id", "left_semi"))
-        anchors = losses.loss_anchors(orders).persist()
+        lost = losses.loss_orders(orders).persist()
+        anchors = losses.loss_anchors(lost).persist()
         gone = touched.join(anchors.select("customer_id"), "customer_id", "left_anti")
         self.anchors.upsert(anchors, batch_id, deleted_keys=gone)
         anchors.unpersist()
+        lost.unpersist()
         live.unpersist()
 
     def run(self, spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:

@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from marginwatch.operators import weblog
+from marginwatch.operators import losses, weblog
 from marginwatch.sources.items import read_order_items
 from marginwatch.streaming.jobs import IncrementalItemLoad, ItemStream, VisitStream
 from support import data_dir
@@ -44,3 +44,11 @@ def test_item_streams_start_with_an_empty_batch(spark, tmp_path, kind):
         job.handle(raw, 1)
         seen = read(spark).count()
     assert seen == len({r[0] for r in read(spark).select(read(spark).columns[0]).collect()}) > 0
+
+
+def test_losses_of_a_batch_are_merged_once(spark, tmp_path, monkeypatch):
+    """The anchors use them twice, so they are kept."""
+    kept, anchors = [], losses.loss_anchors
+    monkeypatch.setattr(losses, "loss_anchors", lambda lost: kept.append(lost.is_cached) or anchors(lost))
+    ItemStream(str(tmp_path / "items")).handle(read_order_items(spark, data_dir("sf0.001")).limit(20), 0)
+    assert kept == [True]
