@@ -71,12 +71,12 @@ class ItemStream:
         raw = normalize_columns(batch)
         write_batch(cleaning.invalid_date_rows(raw), self.quarantine_path, batch_id)
         live = cleaning.live_items(cleaning.clean_items(raw, check_columns=False))
-        live = live.persist()
         self.orders.append(exact_order_sums(live), batch_id)
-        self.customers.append(
-            live.groupBy("customer_id").agg(F.sum("order_profit_per_order").alias("profit")), batch_id
-        )
-        touched = live.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+        # All that follows needs the orders only, which are stored now.
+        own = self.orders.read(spark, batch_id)
+        profit = F.sum("order_profit").cast("decimal(28,2)").alias("profit")
+        self.customers.append(own.groupBy("customer_id").agg(profit), batch_id)
+        touched = own.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
         orders = merge_spellings(self.orders.read(spark).join(touched, "customer_id", "left_semi"))
         lost = losses.loss_orders(orders).persist()
         anchors = losses.loss_anchors(lost).persist()
@@ -84,7 +84,6 @@ class ItemStream:
         self.anchors.upsert(anchors, batch_id, deleted_keys=gone)
         anchors.unpersist()
         lost.unpersist()
-        live.unpersist()
 
     def run(self, spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         run_until_caught_up(file_stream(spark, landing_dir, files_per_batch), self.handle, self.checkpoint)

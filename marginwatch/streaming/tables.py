@@ -72,11 +72,14 @@ class KeyedLog:
             rows = rows.unionByName(tomb.withColumn(DELETED, F.lit(True)))
         write_batch(rows, self.path, batch_id)
 
-    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+    def current(self, spark: SparkSession, before: int | None = None, columns: list[str] | None = None) -> DataFrame:
         """Newest non-deleted row per key (NULL is a key value of its own), as of
-        all batches or of those numbered below ``before``."""
+        all batches or of those numbered below ``before``. With ``columns``, only
+        these and the keys are read and merged."""
         stored = read_batches(spark, self.path, before)
         cols = [c for c in stored.columns if c not in (BATCH, DELETED)]
+        if columns is not None:
+            cols = [c for c in cols if c in {*self.keys, *columns}]
         others = [c for c in cols if c not in self.keys]
         latest = stored.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in others + [DELETED]]), F.col(BATCH)).alias("_v")
@@ -99,5 +102,7 @@ class DeltaLog:
     def append(self, df: DataFrame, batch_id: int) -> None:
         write_batch(df, self.path, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path).drop(BATCH)
+    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        """The partial aggregates of all batches, or of one."""
+        stored = read_batches(spark, self.path)
+        return (stored if batch_id is None else stored.where(F.col(BATCH) == batch_id)).drop(BATCH)

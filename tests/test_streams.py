@@ -8,6 +8,7 @@ import pytest
 from marginwatch.operators import losses, weblog
 from marginwatch.sources.items import read_order_items
 from marginwatch.streaming.jobs import IncrementalItemLoad, ItemStream, VisitStream
+from marginwatch.streaming.tables import DeltaLog, KeyedLog
 from support import data_dir
 
 
@@ -46,6 +47,21 @@ def test_item_streams_start_with_an_empty_batch(spark, tmp_path, kind):
     assert seen == len({r[0] for r in read(spark).select(read(spark).columns[0]).collect()}) > 0
 
 
+def test_a_keyed_table_merges_only_the_named_columns(spark, tmp_path):
+    log = KeyedLog(str(tmp_path / "log"), ["id"])
+    schema = "id long, a string, b string"
+    log.upsert(spark.createDataFrame([(1, "x", "u"), (1, "x", "u"), (2, "y", "v")], schema), 0)
+    log.upsert(spark.createDataFrame([(2, "z", "w")], schema), 1)
+    assert sorted(map(tuple, log.current(spark, columns=["b"]).collect())) == [(1, "u"), (2, "w")]
+
+
+def test_partial_sums_of_one_batch(spark, tmp_path):
+    log = DeltaLog(str(tmp_path / "log"), ["id"])
+    for batch in (0, 1):
+        log.append(spark.createDataFrame([(7, batch)], "id long, total long"), batch)
+    assert [tuple(row) for row in log.read(spark, 1).collect()] == [(7, 1)]
+
+
 def test_losses_of_a_batch_are_merged_once(spark, tmp_path, monkeypatch):
     """The anchors use them twice, so they are kept."""
     kept, anchors = [], losses.loss_anchors
