@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginwatch.operators.cleaning import clean_valid_rows, with_date_validity
+from marginwatch.operators.quality import repeat_bitmaps, with_possible_repeats
 from marginwatch.sources.sinks import stage
 
 COUNTS = ["exported_rows", "exported_ids"]
@@ -20,15 +21,16 @@ def deduplicated_items(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     order_item_id (exact text, NULL equal to NULL). The smallest id stays;
     ``exported_rows`` and ``exported_ids`` say how many rows and ids it stands for.
 
-    Few rows are repeated. Hashes tell which may be, so only those are grouped by
-    all columns, and the others are not shuffled.
+    Few rows are repeated. Bitmaps of hashes tell which may be, so only those are
+    grouped by all columns, and the others are not shuffled.
     """
     others = [c for c in raw.columns if c != "order_item_id"]
-    valid = with_date_validity(raw).where("_dates_ok").drop("_dates_ok").withColumn("_hash", F.xxhash64(*others))
-    again = stage(valid.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated-hashes")
-    single = valid.join(again, "_hash", "left_anti").withColumns({name: F.lit(1).cast("long") for name in COUNTS})
+    valid = with_date_validity(raw).where("_dates_ok").drop("_dates_ok")
+    valid = with_possible_repeats(valid, others, stage(repeat_bitmaps(valid, others), "repeated-hashes"))
+    valid = valid.withColumn("_hash", F.xxhash64(*others))
+    single = valid.where("not _again").drop("_again").withColumns({name: F.lit(1).cast("long") for name in COUNTS})
 
-    ids = valid.join(again, "_hash", "left_semi").groupBy("_hash", "order_item_id", *others).agg(F.count(F.lit(1)).alias("rows"))
+    ids = valid.where("_again").groupBy("_hash", "order_item_id", *others).agg(F.count(F.lit(1)).alias("rows"))
     ids = stage(ids, "repeated-items")
     kept = ids.groupBy("_hash", *others).agg(
         F.min("order_item_id").alias("order_item_id"), F.sum("rows").alias("exported_rows"), F.count(F.lit(1)).alias("exported_ids")

@@ -19,6 +19,8 @@ from marginwatch.operators.sequence import ordered_scan
 from marginwatch.operators.skew import attach_by_key
 from marginwatch.sources.sinks import stage
 
+REPEAT_PLACES = 1 << 27  # for hashes of repeated rows; a power of two
+
 # Raw columns that together identify a repeated export row in the audit.
 DUPLICATE_KEYS = [
     "benefit_per_order",
@@ -33,12 +35,30 @@ DUPLICATE_KEYS = [
 ]
 
 
+def repeat_bitmaps(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Bitmaps with a place for every hash over ``columns`` that occurs more than once.
+
+    Only hashes are shuffled, and the bitmaps take 16 MB at most, whatever the rows."""
+    again = rows.select(F.xxhash64(*columns).alias("_hash")).groupBy("_hash").count().where("count > 1")
+    place = F.col("_hash").bitwiseAND(REPEAT_PLACES - 1) + 1  # bitmaps number their bits from 1
+    again = again.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
+    # Dealt by bitmap first, as every task would pass on nearly all bitmaps otherwise.
+    return again.repartition("_bucket").groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+
+
+def with_possible_repeats(rows: DataFrame, columns: list[str], bitmaps: DataFrame) -> DataFrame:
+    """Adds ``_again``: true for every row with an equal one, and for few others.
+    The rows stay where they are."""
+    place = F.xxhash64(*columns).bitwiseAND(REPEAT_PLACES - 1) + 1
+    placed = rows.withColumns({"_bucket": F.bitmap_bucket_number(place), "_bit": F.bitmap_bit_position(place)})
+    byte = F.expr("cast(conv(hex(substring(_bits, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    again = F.coalesce(F.getbit(byte, F.expr("cast(_bit % 8 as int)")) == 1, F.lit(False))
+    return placed.join(F.broadcast(bitmaps), "_bucket", "left").withColumn("_again", again).select(*rows.columns, "_again")
+
+
 def possibly_repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows whose hash over ``columns`` occurs more than once: every row with
-    an equal one, and few others. Of most rows only the hash is shuffled."""
-    hashed = rows.withColumn("_hash", F.xxhash64(*columns))
-    again = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
-    return hashed.join(again, "_hash", "left_semi").drop("_hash")
+    """Every row with an equal one in ``columns``, and few others."""
+    return with_possible_repeats(rows, columns, repeat_bitmaps(rows, columns)).where("_again").drop("_again")
 
 
 def duplicate_report(raw: DataFrame, keys=DUPLICATE_KEYS) -> DataFrame:
