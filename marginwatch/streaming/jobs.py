@@ -233,7 +233,8 @@ class IncrementalItemLoad:
 
     The file source's log records which batch files were loaded; each batch
     is cleaned like the batch job, its invalid rows quarantined, and its
-    rows stored as the newest version of their item ids."""
+    rows stored as the newest version of their item ids. Copies of an item are
+    stored as they come and merged when the table is read."""
 
     def __init__(self, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
@@ -244,11 +245,12 @@ class IncrementalItemLoad:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         raw = normalize_columns(batch)
         write_batch(cleaning.invalid_date_rows(raw), self.quarantine_path, batch_id)
-        clean = cleaning.clean_items(raw, check_columns=False).dropDuplicates(["order_item_id"])
-        self.items.upsert(clean, batch_id)
+        self.items.upsert(cleaning.clean_items(raw, check_columns=False), batch_id)
 
     def run(self, spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         run_until_caught_up(file_stream(spark, landing_dir, files_per_batch), self.handle, self.checkpoint)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.items.current(spark).select(*cleaning.CLEAN_COLUMNS)
+    def read(self, spark: SparkSession, *columns: str) -> DataFrame:
+        """The cleaned item table, or the named columns of it."""
+        columns = columns or cleaning.CLEAN_COLUMNS
+        return self.items.current(spark, columns=columns).select(*columns)
