@@ -29,6 +29,8 @@ from marginwatch.sources.items import normalize_columns
 from marginwatch.streaming.tables import DeltaLog, KeyedLog, read_batches, write_batch
 
 FILES_PER_BATCH = 1
+# Hash groups of customers; a batch broadcasts the numbers of those it touches.
+CUSTOMER_GROUPS = 1 << 16
 
 
 def file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -76,15 +78,24 @@ class ItemStream:
         own = self.orders.read(spark, batch_id)
         profit = F.sum("order_profit").cast("decimal(28,2)").alias("profit")
         self.customers.append(own.groupBy("customer_id").agg(profit), batch_id)
-        touched = own.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        orders = merge_spellings(self.orders.read(spark).join(touched, "customer_id", "left_semi"))
-        lost = losses.loss_orders(orders).persist()
-        anchors = losses.loss_anchors(lost).persist()
+        touched = self.customers.read(spark, batch_id).where(F.col("customer_id").isNotNull()).select("customer_id")
+        lost = losses.loss_orders(merge_spellings(self._orders_near(touched))).persist()
+        anchors = losses.loss_anchors(lost).join(touched, "customer_id", "left_semi").persist()
         gone = touched.join(anchors.select("customer_id"), "customer_id", "left_anti")
         self.anchors.upsert(anchors, batch_id, deleted_keys=gone)
         anchors.unpersist()
         lost.unpersist()
 
+    def _orders_near(self, customers: DataFrame) -> DataFrame:
+        """Stored orders of ``customers`` and of those few that share a hash group
+        with them. The groups are broadcast, so orders stay where they are and are
+        then merged by their whole key: a join by customer would bring all orders
+        of a large customer into one task."""
+        group = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_GROUPS))
+        groups = customers.select(group.alias("_group")).distinct()
+        orders = self.orders.read(customers.sparkSession).where(F.col("customer_id").isNotNull())
+        return orders.withColumn("_group", group).join(F.broadcast(groups), "_group", "left_semi").drop("_group")
+
     def run(self, spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         run_until_caught_up(file_stream(spark, landing_dir, files_per_batch), self.handle, self.checkpoint)
 
